@@ -106,3 +106,84 @@ def cells_rows(rows):
                     v = None
                 result.append((f, r, j, name, v))
     return result
+
+
+INT_RE = r"[+-]?[0-9]+"
+NUM_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+BOOLS = {"True", "False", "TRUE", "FALSE", "true", "false"}
+
+
+def infer_type(values):
+    import re
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return "double"
+    if all(re.fullmatch(INT_RE, v) and -2**63 <= int(v) < 2**63 for v in vals):
+        return "bigint"
+    if all(re.fullmatch(NUM_RE, v) for v in vals):
+        return "double"
+    if all(v in BOOLS for v in vals):
+        return "boolean"
+    return "string"
+
+
+def quantile(sorted_vals, p):
+    pos = (len(sorted_vals) - 1) * p
+    lo = int(pos // 1)
+    hi = min(lo + 1, len(sorted_vals) - 1)
+    w = pos - lo
+    return sorted_vals[lo] + (sorted_vals[hi] - sorted_vals[lo]) * w
+
+
+def typed_table(header, data):
+    """Columns as lists of cells (padded, missing as None) and their types."""
+    cols = []
+    for j in range(len(header)):
+        col = []
+        for rec in data:
+            v = rec[j] if j < len(rec) else None
+            col.append(None if v is None or v in MISSING else v)
+        cols.append(col)
+    return cols, [infer_type(col) for col in cols]
+
+
+def typed_key(v, t):
+    if v is None:
+        return None
+    if t in ("bigint", "double"):
+        return float(v) + 0.0
+    if t == "boolean":
+        return v in ("True", "TRUE", "true")
+    return v
+
+
+def file_plans(rows, accepted):
+    """``(file_id, step, column_no, column_name, action, affected)``."""
+    out = []
+    for f, (_, header, data) in parse_files(rows).items():
+        if f not in accepted:
+            continue
+        cols, types = typed_table(header, data)
+        steps = []
+        for j, col in enumerate(cols):
+            n = sum(v is None for v in col)
+            if n:
+                steps.append((j, header[j], "fill_mean" if types[j] in ("bigint", "double") else "fill_mode", n))
+        keys = [tuple(typed_key(cols[j][i], types[j]) for j in range(len(cols))) for i in range(len(data))]
+        dups = len(keys) - len(set(keys))
+        if dups:
+            steps.append((None, None, "remove_duplicates", dups))
+        for j, col in enumerate(cols):
+            if types[j] not in ("bigint", "double"):
+                continue
+            vals = sorted(float(v) for v in col if v is not None)
+            if not vals:
+                continue
+            q1, q3 = quantile(vals, 0.25), quantile(vals, 0.75)
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            n = sum(v < lo or v > hi for v in vals)
+            if n:
+                steps.append((j, header[j], "remove_outliers", n))
+        for i, (j, name, action, n) in enumerate(steps, 1):
+            out.append((f, i, j, name, action, n))
+    return out
