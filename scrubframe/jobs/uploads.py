@@ -147,3 +147,48 @@ def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def operation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One operation history per file from catalog logs and audit records."""
     return catalog.operation_history(load(spark, data_dir, "uploads"), load(spark, data_dir, "operations"))
+
+
+# --- Reference SQL (DuckDB) stating what some jobs above return ---------------
+
+ACCOUNT_ACTIVITY_SQL = """
+WITH f AS (SELECT account_id, count(*) AS files, max(uploaded_at) AS u FROM uploads GROUP BY account_id),
+     v AS (SELECT account_id, count(DISTINCT view_id) AS views, max(viewed_at) AS v FROM file_views GROUP BY account_id),
+     e AS (SELECT account_id, count(DISTINCT request_id) AS edits, max(submitted_at) AS e FROM edit_requests
+           GROUP BY account_id)
+SELECT a.account_id, lower(trim(a.email, E' \\t\\n\\r')) AS email,
+       coalesce(files, 0)::BIGINT AS files, coalesce(views, 0)::BIGINT AS views,
+       coalesce(edits, 0)::BIGINT AS edits,
+       greatest(u, v, e) AS last_activity
+FROM accounts a LEFT JOIN f USING (account_id) LEFT JOIN v USING (account_id) LEFT JOIN e USING (account_id)
+"""
+
+FILE_LINEAGE_SQL = """
+WITH RECURSIVE walk(file_id, cur, depth, path) AS (
+  SELECT file_id, file_id, 0, [file_id] FROM uploads
+  UNION ALL
+  SELECT w.file_id, u.parent_file_id, w.depth + 1, list_append(w.path, u.parent_file_id)
+  FROM walk w JOIN uploads u ON u.file_id = w.cur
+  WHERE u.parent_file_id IN (SELECT file_id FROM uploads) AND NOT list_contains(w.path, u.parent_file_id)),
+last AS (SELECT file_id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY file_id),
+looped AS (SELECT l.file_id FROM last l JOIN uploads u ON u.file_id = l.cur
+           WHERE u.parent_file_id IN (SELECT file_id FROM uploads))
+SELECT file_id,
+       CASE WHEN file_id IN (SELECT file_id FROM looped) THEN NULL ELSE cur END AS root_file_id,
+       CASE WHEN file_id IN (SELECT file_id FROM looped) THEN NULL ELSE depth END::INTEGER AS depth
+FROM last
+"""
+
+OPERATION_HISTORY_SQL = """
+WITH logs AS (
+  SELECT file_id, from_json(operations_log,
+         '[{"operation":"VARCHAR","details":"VARCHAR","timestamp":"VARCHAR"}]') AS arr
+  FROM uploads WHERE operations_log IS NOT NULL),
+items AS (SELECT file_id, arr, generate_subscripts(arr, 1) AS i FROM logs)
+SELECT file_id, 'catalog' AS source, (i - 1)::BIGINT AS seq, lower(arr[i].operation) AS operation,
+       arr[i].details AS details,
+       (arr[i].timestamp::TIMESTAMPTZ AT TIME ZONE 'UTC')::TIMESTAMP AS logged_at
+FROM items
+UNION ALL
+SELECT DISTINCT file_id, 'audit', op_id::BIGINT, lower(operation_type), details, logged_at FROM operations
+"""
