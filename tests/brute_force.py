@@ -187,3 +187,133 @@ def file_plans(rows, accepted):
         for i, (j, name, action, n) in enumerate(steps, 1):
             out.append((f, i, j, name, action, n))
     return out
+
+
+# --- cleaning plans on an in-memory table ---------------------------------------
+
+def _is_num(v):
+    return v is not None
+
+
+def table_rows(df, order_by):
+    """Rows of a small Spark DataFrame as dicts, NaN as None, in order."""
+    out = []
+    for r in df.collect():
+        d = r.asDict()
+        for k, v in d.items():
+            if isinstance(v, float) and v != v:
+                d[k] = None
+        out.append(d)
+    return sorted(out, key=lambda d: d[order_by])
+
+
+def suggest(rows, columns, numeric):
+    steps = []
+    for c in columns:
+        n = sum(r[c] is None for r in rows)
+        if n:
+            steps.append(("fill_mean" if c in numeric else "fill_mode", c, n))
+    keys = [tuple(r[c] for c in columns) for r in rows]
+    dups = len(keys) - len(set(keys))
+    if dups:
+        steps.append(("remove_duplicates", None, dups))
+    for c in columns:
+        if c not in numeric:
+            continue
+        vals = sorted(float(r[c]) for r in rows if r[c] is not None)
+        if not vals:
+            continue
+        q1, q3 = quantile(vals, 0.25), quantile(vals, 0.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        n = sum(v < lo or v > hi for v in vals)
+        if n:
+            steps.append(("remove_outliers", c, n))
+    return steps
+
+
+def apply(rows, columns, steps, order_by):
+    """Apply steps in order, each statistic from the current rows; returns
+    the rows and an audit ``(action, column, before, after, changed, fill)``."""
+    rows = [dict(r) for r in rows]
+    audit = []
+    for action, c, _ in steps:
+        before = len(rows)
+        changed, fill = 0, None
+        if action == "fill_mean":
+            vals = [float(r[c]) for r in rows if r[c] is not None]
+            fill = sum(vals) / len(vals) if vals else None
+            for r in rows:
+                if r[c] is None and fill is not None:
+                    r[c] = fill
+                    changed += 1
+                elif r[c] is not None:
+                    r[c] = float(r[c])
+        elif action == "fill_mode":
+            counts = {}
+            for r in rows:
+                if r[c] is not None:
+                    counts[r[c]] = counts.get(r[c], 0) + 1
+            if counts:
+                fill = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+                for r in rows:
+                    if r[c] is None:
+                        r[c] = fill
+                        changed += 1
+        elif action == "remove_duplicates":
+            seen, kept = set(), []
+            for r in sorted(rows, key=lambda d: d[order_by]):
+                k = tuple(r[x] for x in columns)
+                if k not in seen:
+                    seen.add(k)
+                    kept.append(r)
+            rows = kept
+        elif action == "remove_outliers":
+            vals = sorted(float(r[c]) for r in rows if r[c] is not None)
+            if vals:
+                q1, q3 = quantile(vals, 0.25), quantile(vals, 0.75)
+                lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+                rows = [r for r in rows if r[c] is None or lo <= float(r[c]) <= hi]
+        audit.append((action, c, before, len(rows), changed, fill))
+    return rows, audit
+
+
+def manifest(rows, uploads):
+    """``{file_id: (delimiter, n_rows, n_columns)}`` for accepted uploads."""
+    parsed = parse_files(rows)
+    out = {}
+    for file_id, title in uploads:
+        if title.endswith(".csv") and file_id in parsed:
+            d, header, data = parsed[file_id]
+            out[file_id] = (d, len(data), len(header))
+    return out
+
+
+def file_profiles(rows, uploads):
+    out = {}
+    man = manifest(rows, uploads)
+    parsed = parse_files(rows)
+    for f, (d, n, k) in man.items():
+        _, header, data = parsed[f]
+        cols, _ = typed_table(header, data)
+        recs = [tuple(col[i] for col in cols) for i in range(len(data))]
+        nulls = sum(v is None for col in cols for v in col)
+        out[f] = (n, k, nulls, n - len(set(recs)))
+    return out
+
+
+def inferred_types(rows):
+    out = {}
+    for f, (_, header, data) in parse_files(rows).items():
+        cols, types = typed_table(header, data)
+        for j, name in enumerate(header):
+            out[(f, j)] = (name, types[j], sum(v is not None for v in cols[j]))
+    return out
+
+
+def malformed(rows):
+    out = set()
+    for f, (_, header, data) in parse_files(rows).items():
+        for r, rec in enumerate(data):
+            if len(rec) != len(header):
+                out.add((f, r, len(rec), len(header)))
+    return out
