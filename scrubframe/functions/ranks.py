@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import materialize
 from .names import c, fresh_name
 
 
@@ -51,8 +51,7 @@ def _ranked(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str],
     # The ranked rows feed both the per-task counts and the final join.  A
     # recomputation could sample different range bounds (upstream shuffles do
     # not fix row order), so both must read one written copy.
-    checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranked")
     # One row per (task, group): a table the size of the partition count plus
     # the group count, never of the data.
     per_task = ranged.groupBy(pid, *group_by).agg(

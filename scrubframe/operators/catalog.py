@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources import lines as L
 from ..sources.ingest import StoredFiles, infer_types, upload_outcomes, manifest as build_manifest
 
@@ -178,7 +179,7 @@ def file_lineage(uploads: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("a.at_root"), F.col("a.nxt")).otherwise(F.col("_nn")).alias("nxt"),
             F.when(F.col("a.at_root"), F.col("a.d")).otherwise(F.col("a.d") + F.col("_nd")).alias("d"),
             (F.col("a.at_root") | F.col("_nroot")).alias("at_root"))
-        new = new.checkpoint(eager=True)
+        new = materialize(new, "lineage_round")
         rounds += 1
         covered *= 2
         pending = new.where(~F.col("at_root")).count()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.names import c, check_column
 from ..functions.values import is_fractional_type, is_missing, is_numeric_type, nan_to_null, without_nan
 from ..operators import impute, rows
-from ..session import checkpoint_dir
+from ..session import materialize
 from .suggest import suggest_cleaning
 
 AUDIT_SCHEMA = ("step int, action string, column_name string, rows_before bigint, rows_after bigint, "
@@ -139,8 +139,7 @@ def apply_plan(df: DataFrame, plan: DataFrame | list[Step], order_by: str = "_ro
             cur = rows.remove_nulls(cur, s.column_name)
         elif s.action == "remove_duplicates":
             cur = rows.dedup_rows(cur, order_by)
-            checkpoint_dir(cur.sparkSession)
-            cur = cur.checkpoint(eager=True)
+            cur = materialize(cur, "plan_dedup")
         elif s.action == "remove_outliers":
             f = rows.fences_of(cur, s.column_name, k).first()
             cur = rows.filter_fences(cur, s.column_name, f["lower_fence"], f["upper_fence"])
@@ -165,6 +164,5 @@ def clean_until_stable(df: DataFrame, order_by: str = "_row", max_rounds: int =
             break
         applied = apply_plan(cur, steps, order_by, k)
         rounds += 1
-        checkpoint_dir(cur.sparkSession)
-        cur = applied.table.checkpoint(eager=True)
+        cur = materialize(applied.table, "clean_round")
     return cur, rounds

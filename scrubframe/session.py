@@ -97,3 +97,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder
+    and return the table read back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only once
+    (an RDD checkpoint recomputes it unless it is also cached), and executors
+    lost later recompute nothing upstream of the table.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/scrubframe-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

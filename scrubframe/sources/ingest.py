@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import BOOLEAN_TEXTS, DELIMITERS, INTEGER_PATTERN, NUMBER_PATTERN, TRUE_TEXTS
-from ..session import checkpoint_dir
+from ..session import materialize as write_table
 from . import lines as L
 
 
@@ -48,16 +48,18 @@ class StoredFiles:
     def from_lines(cls, lines: DataFrame, block_lines: int = L.BLOCK_LINES,
                    candidates=DELIMITERS, materialize: bool = True) -> "StoredFiles":
         """Parse ``lines``.  With ``materialize`` the parsed records and the
-        delimiters are written once to the session's checkpoint folder, so
+        records are written once as a table in the checkpoint folder, so
         that every profile built on them reads the parse result instead of
         repeating it, and a lost executor recomputes from that copy."""
         delims = L.detect_delimiters(lines, candidates)
-        if materialize:
-            checkpoint_dir(lines.sparkSession)
-            delims = delims.checkpoint(eager=True)
-        parsed = L.parsed_records(lines, delims, block_lines, candidates)
-        if materialize:
-            parsed = parsed.checkpoint(eager=True)
+        if not materialize:
+            parsed = L.parsed_records(lines, delims, block_lines, candidates)
+        else:
+            cached: list = []
+            parsed = L.parsed_records(lines, delims, block_lines, candidates, cached)
+            parsed = write_table(parsed, "parsed_records")
+            for frame in cached:
+                frame.unpersist()
         return cls(lines, delims, parsed, L.headers(parsed), L.cells(parsed))
 
     def record_counts(self) -> DataFrame:

@@ -38,8 +38,10 @@ BOM = "﻿"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``: repeated deliveries are copies."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One row per ``(file_id, line_no)``: repeated deliveries are copies, so
+    a distinct over the three columns drops them with a hash aggregate that
+    combines copies before the shuffle."""
+    return lines.select("file_id", "line_no", "line").distinct()
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
@@ -142,12 +144,17 @@ def _compose_state(start: Column, last_const: Column, nots_before: Column) -> Co
 
 
 def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES,
-            candidates=DELIMITERS) -> DataFrame:
+            candidates=DELIMITERS, cached: list | None = None) -> DataFrame:
     """Records of every file: ``(file_id, ordinal, start_line, text)``.
 
     ``ordinal`` numbers the non-empty records of a file from 0 in file order
     (0 is the header).  Empty records are left out.  ``lines`` may hold
     repeated deliveries; ``delimiters`` has one row per file.
+
+    The windowed line scan feeds both the block summaries and the final
+    per-line states, so it is persisted; when ``cached`` is given the
+    persisted frame is appended to it for the caller to release once the
+    records are materialised.
     """
     blk = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long")
     base = (distinct_lines(lines.select("file_id", "line_no", "line"))
@@ -182,6 +189,9 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
                 .withColumn("ea", F.when(F.col("sa"), F.col("o1")).otherwise(F.col("o0")))
                 .withColumn("eb", F.when(F.col("sb"), F.col("o1")).otherwise(F.col("o0"))))
 
+    if cached is not None:
+        scan = scan.persist()
+        cached.append(scan)
     # Block summaries: one row per block, grouped on the window's partitioning.
     summary = scan.groupBy("file_id", "blk").agg(
         F.max_by("ea", "line_no").alias("a"), F.max_by("eb", "line_no").alias("b"),
@@ -227,9 +237,9 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
 
 
 def parsed_records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES,
-                   candidates=DELIMITERS) -> DataFrame:
+                   candidates=DELIMITERS, cached: list | None = None) -> DataFrame:
     """Records with their raw cells: ``(file_id, ordinal, start_line, cells)``."""
-    recs = records(lines, delimiters, block_lines, candidates).join(delimiters, "file_id")
+    recs = records(lines, delimiters, block_lines, candidates, cached).join(delimiters, "file_id")
     return recs.select("file_id", "ordinal", "start_line",
                        split_cells(F.col("text"), F.col("delimiter"), candidates).alias("cells"))
 
