@@ -77,17 +77,53 @@ def quantile_ranks(n: Column, p: float) -> tuple[Column, Column, Column]:
     return lo, hi, pos - lo
 
 
+# Groups with at most this many values get their quantiles from the built-in
+# ``percentile`` aggregate, whose buffer then holds at most this many entries;
+# larger groups are ranked by range partitioning.
+IN_MEMORY_LIMIT = 200_000
+
+
 def exact_quantiles(values: DataFrame, group_by: Sequence[str], value: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], in_memory_limit: int = IN_MEMORY_LIMIT,
+                    max_group_size: int | None = None) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per group.
 
     ``values`` holds one row per value (nulls are ignored).  The result has
     the group columns plus ``q0, q1, ...`` for each probability; groups
-    without values are absent.  The work is one range-partitioned shuffle of
-    the values plus aggregates of size proportional to the group count.
+    without values are absent.
+
+    Values are counted per group first.  Groups of at most
+    ``in_memory_limit`` values use the built-in ``percentile`` (bounded
+    memory per group); larger groups are ranked with :func:`with_position`,
+    which spreads one group over many tasks.  A caller that knows an upper
+    bound on the group sizes passes it as ``max_group_size`` to skip the
+    counting pass when the bound is within the limit.
     """
     group_by = list(group_by)
-    vals = values.select(*[c(g) for g in group_by], c(value).alias("_v")).where(F.col("_v").isNotNull())
+    vals = values.select(*[c(g) for g in group_by], c(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull())
+    if max_group_size is not None and max_group_size <= in_memory_limit:
+        return _in_memory(vals, group_by, probs)
+    counts = vals.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_cnt"))
+    big = counts.where(F.col("_cnt") > in_memory_limit)
+    if big.limit(1).count() == 0:
+        return _in_memory(vals, group_by, probs)
+    small = counts.where(F.col("_cnt") <= in_memory_limit).select(*group_by)
+    big_keys = big.select(*group_by)
+    if group_by:
+        small_vals = vals.join(small, group_by, "left_semi")
+        big_vals = vals.join(big_keys, group_by, "left_semi")
+        return _in_memory(small_vals, group_by, probs).unionByName(_ranked_quantiles(big_vals, group_by, probs))
+    return _ranked_quantiles(vals, group_by, probs)
+
+
+def _in_memory(vals: DataFrame, group_by: list[str], probs: Sequence[float]) -> DataFrame:
+    qs = F.percentile(F.col("_v"), [float(p) for p in probs])
+    return (vals.groupBy(*group_by).agg(qs.alias("_q"))
+                .select(*group_by, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]))
+
+
+def _ranked_quantiles(vals: DataFrame, group_by: list[str], probs: Sequence[float]) -> DataFrame:
     ranked, per_task = _ranked(vals, ["_v"], group_by, "_pos")
     counts = per_task.groupBy(*group_by).agg(F.sum("_n").alias("_cnt"))
     # Target ranks per group and probability, as rows.

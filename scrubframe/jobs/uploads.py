@@ -192,3 +192,25 @@ FROM items
 UNION ALL
 SELECT DISTINCT file_id, 'audit', op_id::BIGINT, lower(operation_type), details, logged_at FROM operations
 """
+
+
+def auto_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest and apply a cleaning plan for every accepted file; write the
+    cleaned cells, catalog entries for the new versions and the audit.
+    Returns the new catalog entries."""
+    import datetime
+
+    from ..plans.files import auto_clean, version_entries
+    files = stored_files(spark, data_dir)
+    uploads = load(spark, data_dir, "uploads")
+    result = auto_clean(files, _manifest(spark, data_dir, files))
+    stamp = datetime.datetime.now(datetime.timezone.utc).isoformat()
+    entries = version_entries(uploads, result["counts"], result["audit"], stamp)
+    run = new_output_path(spark, "auto_clean")
+    entries.write.parquet(f"{run}/catalog")
+    mapping = spark.read.parquet(f"{run}/catalog").select(F.col("file_id").alias("version_id"),
+                                                          F.col("parent_file_id").alias("file_id"))
+    (result["cells"].join(mapping, "file_id").drop("file_id").withColumnRenamed("version_id", "file_id")
+                    .write.parquet(f"{run}/cells"))
+    result["audit"].write.parquet(f"{run}/audit")
+    return spark.read.parquet(f"{run}/catalog")
