@@ -317,3 +317,58 @@ def malformed(rows):
             if len(rec) != len(header):
                 out.add((f, r, len(rec), len(header)))
     return out
+
+
+def auto_clean(rows, accepted):
+    """``{file_id: (n_rows_after, [(step, action, before, after), ...])}``."""
+    out = {}
+    plans = {}
+    for f, step, j, name, action, n in file_plans(rows, accepted):
+        plans.setdefault(f, []).append((step, j, action))
+    for f, (_, header, data) in parse_files(rows).items():
+        if f not in accepted:
+            continue
+        cols, types = typed_table(header, data)
+        recs = [list(col[i] for col in cols) for i in range(len(data))]
+        nums = [[float(v) if (v is not None and types[j] in ("bigint", "double")) else None
+                 for j, v in enumerate(r)] for r in recs]
+        ids = list(range(len(recs)))
+        audit = []
+        for step, j, action in plans.get(f, []):
+            before = len(ids)
+            if action == "fill_mean":
+                vals = [nums[i][j] for i in ids if nums[i][j] is not None]
+                mean = sum(vals) / len(vals) if vals else None
+                for i in ids:
+                    if recs[i][j] is None and mean is not None:
+                        recs[i][j] = repr(mean)
+                        nums[i][j] = mean
+                types[j] = "double"
+            elif action == "fill_mode":
+                counts = {}
+                for i in ids:
+                    if recs[i][j] is not None:
+                        counts[recs[i][j]] = counts.get(recs[i][j], 0) + 1
+                if counts:
+                    mode = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+                    for i in ids:
+                        if recs[i][j] is None:
+                            recs[i][j] = mode
+            elif action == "remove_duplicates":
+                seen, kept = set(), []
+                for i in ids:
+                    key = tuple(nums[i][c] if types[c] in ("bigint", "double") else typed_key(recs[i][c], types[c])
+                                for c in range(len(cols)))
+                    if key not in seen:
+                        seen.add(key)
+                        kept.append(i)
+                ids = kept
+            elif action == "remove_outliers":
+                vals = sorted(nums[i][j] for i in ids if nums[i][j] is not None)
+                if vals:
+                    q1, q3 = quantile(vals, 0.25), quantile(vals, 0.75)
+                    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+                    ids = [i for i in ids if nums[i][j] is None or lo <= nums[i][j] <= hi]
+            audit.append((step, action, before, len(ids)))
+        out[f] = (len(ids), audit)
+    return out

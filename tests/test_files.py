@@ -138,3 +138,22 @@ def test_upload_outcomes(spark):
     sf = ingest.StoredFiles.from_lines(raw, materialize=False)
     got = {r.file_id: r.reason for r in ingest.upload_outcomes(uploads, sf.delimiters).collect()}
     assert got == {1: "ok", 2: "not_csv", 3: "not_csv", 4: "not_csv", 5: "no_content"}
+
+
+def test_auto_clean_matches_rules(parsed):
+    from scrubframe.plans.files import auto_clean
+    files, rows, uploads, titles = parsed
+    man = ingest.manifest(uploads, files)
+    accepted = {r.file_id for r in man.collect()}
+    result = auto_clean(files, man)
+    want = B.auto_clean(rows, accepted)
+    got_counts = {r.file_id: r.n_rows for r in result["counts"].collect()}
+    assert got_counts == {f: v[0] for f, v in want.items()}
+    got_audit = {}
+    for r in result["audit"].collect():
+        got_audit.setdefault(r.file_id, []).append((r.step, r.action, r.rows_before, r.rows_after))
+    assert {f: sorted(a) for f, a in got_audit.items()} == {f: v[1] for f, v in want.items() if v[1]}
+    # Records are renumbered densely from 0 in each cleaned file.
+    recs = result["cells"].select("file_id", "record_no").distinct().groupBy("file_id").agg(
+        {"record_no": "max"}).collect()
+    assert all(r["max(record_no)"] == got_counts[r.file_id] - 1 for r in recs)
