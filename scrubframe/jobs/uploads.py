@@ -214,3 +214,24 @@ def auto_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
                     .write.parquet(f"{run}/cells"))
     result["audit"].write.parquet(f"{run}/audit")
     return spark.read.parquet(f"{run}/catalog")
+
+
+def replay_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each file's valid edit requests in submission order; write the
+    edited cells and columns of each new version and the audit.  Returns the
+    audit, one row per applied or skipped request."""
+    from ..plans.edits import replay
+    files = stored_files(spark, data_dir)
+    man = _manifest(spark, data_dir, files)
+    types = ingest.infer_types(files.cells)
+    requests = load(spark, data_dir, "edit_requests").dropDuplicates(["request_id"])
+    checked = catalog.validate_edit_requests(requests, man, files, types)
+    valid = requests.join(checked.where(F.col("valid")).select("request_id"), "request_id", "left_semi")
+    largest = man.agg(F.max("n_rows")).first()[0] or 0
+    accepted = files.cells.join(man.select("file_id"), "file_id", "left_semi")
+    result = replay(accepted, types, valid, largest)
+    run = new_output_path(spark, "replay")
+    result["cells"].write.parquet(f"{run}/cells")
+    result["columns"].write.parquet(f"{run}/columns")
+    result["audit"].write.parquet(f"{run}/audit")
+    return spark.read.parquet(f"{run}/audit")
