@@ -91,10 +91,14 @@ def suggest_cleaning_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with counted rows and columns merged in by file id."""
+    """The catalog with counted rows and columns merged in by file id,
+    written over the managed catalog copy (a rerun writes the same table)."""
     files = stored_files(spark, data_dir)
     uploads = load(spark, data_dir, "uploads")
-    return catalog.merge_counts(uploads, _manifest(spark, data_dir, files))
+    merged = catalog.merge_counts(uploads, _manifest(spark, data_dir, files))
+    path = f"{output_root(spark)}/catalog/uploads_counts"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:

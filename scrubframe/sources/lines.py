@@ -109,7 +109,10 @@ def _by_delimiter(delim: Column, make, candidates) -> Column:
 
 
 def ends_open(text: Column, delim: Column, candidates=DELIMITERS) -> Column:
-    return _by_delimiter(delim, lambda d: text.rlike(open_pattern(d)), candidates)
+    """Whether ``text``, read from a record start, ends inside quotes.  Text
+    without a quote character never does, and skips the expression."""
+    return F.when(~text.contains('"'), F.lit(False)).otherwise(
+        _by_delimiter(delim, lambda d: text.rlike(open_pattern(d)), candidates))
 
 
 def raw_cells(text: Column, delim: Column, candidates=DELIMITERS) -> Column:
@@ -125,8 +128,10 @@ def unquote(raw: Column) -> Column:
 
 
 def split_cells(text: Column, delim: Column, candidates=DELIMITERS) -> Column:
-    """``array<string>`` of the cells of a record."""
-    return F.transform(raw_cells(text, delim, candidates), unquote)
+    """``array<string>`` of the cells of a record.  A record without a quote
+    character is split on the delimiter directly."""
+    plain = _by_delimiter(delim, lambda d: F.split(text, _esc(d), -1), candidates)
+    return F.when(~text.contains('"'), plain).otherwise(F.transform(raw_cells(text, delim, candidates), unquote))
 
 
 # --- the two-level scan ---------------------------------------------------------
@@ -162,7 +167,8 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
             .select("file_id", "line_no", blk.alias("blk"), "delimiter",
                     clean_line(F.col("line"), F.col("line_no")).alias("text")))
     o0 = ends_open(F.col("text"), F.col("delimiter"), candidates)
-    o1 = ends_open(F.concat(F.lit('"'), F.col("text")), F.col("delimiter"), candidates)
+    o1 = F.when(~F.col("text").contains('"'), F.lit(True)).otherwise(
+        ends_open(F.concat(F.lit('"'), F.col("text")), F.col("delimiter"), candidates))
     fn = base.withColumn("o0", o0).withColumn("o1", o1)
     fn = (fn.withColumn("is_const", F.col("o0") == F.col("o1"))
             .withColumn("is_not", F.col("o0") & ~F.col("o1")))
@@ -190,7 +196,11 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
                 .withColumn("eb", F.when(F.col("sb"), F.col("o1")).otherwise(F.col("o0"))))
 
     if cached is not None:
+        # Filled by one pass before the four consumers below (block summaries
+        # and per-line states, for single- and multi-line records) are
+        # planned; concurrent consumers would otherwise each compute it.
         scan = scan.persist()
+        scan.count()
         cached.append(scan)
     # Block summaries: one row per block, grouped on the window's partitioning.
     summary = scan.groupBy("file_id", "blk").agg(
