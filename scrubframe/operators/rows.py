@@ -28,14 +28,16 @@ def remove_nulls(df: DataFrame, column: str) -> DataFrame:
     return without_nan(df.where(~is_missing(df, column)))
 
 
-def fences_of(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
+def fences_of(df: DataFrame, column: str, k: float = 1.5, max_rows: int | None = None) -> DataFrame:
     """One row ``(q1, q3, lower_fence, upper_fence)``; nulls when the column
-    has no values.  Quartiles interpolate linearly at rank (n - 1) * p."""
+    has no values.  Quartiles interpolate linearly at rank (n - 1) * p.
+    ``max_rows``, when known, bounds the table size and lets small tables
+    skip a counting pass."""
     check_column(df, column)
     if not is_numeric_type(df.schema[column].dataType):
         raise ValueError(f"column {column!r} is not numeric")
     vals = without_nan(df.select(c(column).cast("double").alias("v")))
-    q = exact_quantiles(vals, [], "v", [0.25, 0.75]).agg(
+    q = exact_quantiles(vals, [], "v", [0.25, 0.75], max_group_size=max_rows).agg(
         F.max("q0").alias("q1"), F.max("q1").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),

@@ -62,6 +62,7 @@ def _fill_stats(df: DataFrame, run: list[Step]) -> tuple[int, dict]:
         if s.action == "fill_mean":
             aggs.append(F.avg(vals.cast("double")).alias(f"_v{i}"))
     row = df.agg(*aggs).first()
+    modes = _modes(df, [s.column_name for s in run if s.action == "fill_mode"])
     stats = {}
     for i, s in enumerate(run):
         if s.action == "fill_mean":
@@ -69,11 +70,35 @@ def _fill_stats(df: DataFrame, run: list[Step]) -> tuple[int, dict]:
         elif s.action == "fill_median":
             value = impute.median_of(df, s.column_name).first()["fill"]
         else:
-            value = impute.mode_of(df, s.column_name).first()["fill"]
+            value = modes.get(s.column_name)
         stats[i] = (row[f"_m{i}"], value)
     return row["_rows"], stats
 
 
+def _modes(df: DataFrame, names: list[str]) -> dict:
+    """Most frequent non-null value of each column, smallest on ties, in one
+    grouped job over the long ``(column, value)`` form."""
+    if not names:
+        return {}
+    if len(names) == 1:
+        return {names[0]: impute.mode_of(df, names[0]).first()["fill"]}
+    by_type: dict = {}
+    for n in names:
+        by_type.setdefault(df.schema[n].dataType.simpleString(), []).append(n)
+    out = {}
+    for type_name, group in by_type.items():
+        structs = [F.struct(F.lit(n).alias("column_name"),
+                            (nan_to_null(c(n)) if is_fractional_type(df.schema[n].dataType) else c(n)).alias("v"))
+                   for n in group]
+        longv = df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
+        best = (longv.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+                     .groupBy("column_name").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("v").alias("v")))
+                                                 .alias("b")))
+        for r in best.select("column_name", "b.v").collect():
+            out[r["column_name"]] = r["v"]
+    return out
+
+
 def _apply_fills(df: DataFrame, run: list[Step], stats: dict) -> DataFrame:
     out = without_nan(df)
     exprs = {n: c(n) for n in df.columns}
@@ -141,7 +166,7 @@ def apply_plan(df: DataFrame, plan: DataFrame | list[Step], order_by: str = "_ro
             cur = rows.dedup_rows(cur, order_by)
             cur = materialize(cur, "plan_dedup")
         elif s.action == "remove_outliers":
-            f = rows.fences_of(cur, s.column_name, k).first()
+            f = rows.fences_of(cur, s.column_name, k, max_rows=before).first()
             cur = rows.filter_fences(cur, s.column_name, f["lower_fence"], f["upper_fence"])
         else:
             raise ValueError(f"step {s.step}: unknown action {s.action!r}")
