@@ -122,13 +122,34 @@ def column_features(files: StoredFiles, manifest: DataFrame, types: DataFrame |
          .cast("double").alias("std_dev"))
 
 
+# Below this estimated cardinality a distinct count is made exact: a single
+# sketch collision is a large relative error for a handful of values, while
+# counting them exactly costs at most this many rows per group and task.
+EXACT_BELOW = 1000
+
+
+def refine_small_estimates(values: DataFrame, keys: list[str], estimates: DataFrame,
+                           limit: int = EXACT_BELOW) -> DataFrame:
+    """Replace ``distinct_estimate`` by the exact distinct count of
+    ``value`` for groups estimated at no more than ``limit`` values."""
+    small = estimates.where(F.col("distinct_estimate") <= limit).select(*keys)
+    exact = (values.where(F.col("value").isNotNull()).join(small, keys, "left_semi")
+                   .select(*keys, "value").distinct()
+                   .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_exact")))
+    return (estimates.join(exact, keys, "left")
+                     .withColumn("distinct_estimate", F.coalesce("_exact", "distinct_estimate"))
+                     .drop("_exact"))
+
+
 def approx_profiles(files: StoredFiles, manifest: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per accepted file and column: exact missing count and a HyperLogLog
-    estimate of distinct non-null values (exact text comparison)."""
+    estimate of distinct non-null values (exact text comparison), made
+    exact for small cardinalities."""
     cells = _accepted_cells(files, manifest)
     agg = cells.groupBy(*KEY).agg(
         F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+    agg = refine_small_estimates(cells, KEY, agg)
     cols = _file_columns(files, manifest, infer_types(files.cells)).select(*KEY)
     return (cols.join(agg, KEY, "left")
                 .select(*KEY, F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),

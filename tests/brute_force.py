@@ -372,3 +372,67 @@ def auto_clean(rows, accepted):
             audit.append((step, action, before, len(ids)))
         out[f] = (len(ids), audit)
     return out
+
+
+CLEAN = {"remove_nulls", "fill_mean", "fill_median", "fill_mode", "remove_duplicates", "remove_outliers"}
+COLUMN = {"rename", "delete", "convert_numeric", "convert_datetime", "replace_values"}
+
+
+def validate_requests(requests, rows, uploads):
+    """``{request_id: (file_id, reason)}`` by the request rules."""
+    man = manifest(rows, uploads)
+    parsed = parse_files(rows)
+    types = inferred_types(rows)
+    out = {}
+    for r in requests:
+        if r["request_id"] in out:
+            continue
+        f, form, action, col = r["file_id"], r["form"], r["action"], r["column_name"]
+        if f not in man:
+            reason = "unknown_file"
+        else:
+            header = parsed[f][1]
+            first = {}
+            for j, name in enumerate(header):
+                first.setdefault(name, j)
+            if not ((form == "clean" and action in CLEAN) or (form == "column" and action in COLUMN)
+                    or form == "delete_row"):
+                reason = "bad_action"
+            elif form in ("clean", "column") and col not in first:
+                reason = "unknown_column"
+            elif form == "column" and action == "rename" and (
+                    r["new_name"] is None or not r["new_name"].strip() or r["new_name"] in first):
+                reason = "bad_name"
+            elif form == "column" and action == "delete" and man[f][2] == 1:
+                reason = "last_column"
+            elif form == "clean" and action in ("fill_mean", "fill_median", "remove_outliers") and \
+                    types.get((f, first[col]), (None, "double"))[1] not in ("bigint", "double"):
+                reason = "not_numeric"
+            elif form == "delete_row" and (r["row_index"] is None or not 0 <= r["row_index"] < man[f][1]):
+                reason = "row_out_of_range"
+            else:
+                reason = "ok"
+        out[r["request_id"]] = (f, reason)
+    return out
+
+
+def resolve_pages(views, rows, uploads):
+    import math
+    import re
+    man = manifest(rows, uploads)
+    out = {}
+    for v in views:
+        f = v["file_id"]
+        if f not in man or v["view_id"] in out:
+            continue
+        n = man[f][1]
+        pages = max(1, math.ceil(n / 50))
+        p = v["page_param"]
+        t = p.strip(" \t\n\r\x0b\x0c") if p is not None else None
+        page = int(t) if t is not None and re.fullmatch(r"[+-]?[0-9]+", t) else 1
+        if page < 1 or page > pages:
+            page = pages
+        start = 0 if n == 0 else (page - 1) * 50 + 1
+        end = 0 if n == 0 else min(page * 50, n)
+        out[v["view_id"]] = (f, page, pages, start, end)
+    return out
