@@ -239,3 +239,9 @@ def replay_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     result["columns"].write.parquet(f"{run}/columns")
     result["audit"].write.parquet(f"{run}/audit")
     return spark.read.parquet(f"{run}/audit")
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted uploads whose content repeats an earlier upload's."""
+    files = stored_files(spark, data_dir)
+    return file_ops.duplicate_uploads(files, _manifest(spark, data_dir, files))

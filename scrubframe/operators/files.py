@@ -202,3 +202,35 @@ def suggest_plans(files: StoredFiles, manifest: DataFrame, types: DataFrame | No
     return plan.select("file_id", F.row_number().over(w).cast("int").alias("step"),
                        F.col("column_no").cast("int"), "column_name", "action",
                        F.col("affected").cast("long"))
+
+
+def content_fingerprints(files: StoredFiles, manifest: DataFrame) -> DataFrame:
+    """Per accepted file: ``(file_id, n_rows, n_columns, fp1, fp2)`` where the
+    two fingerprints are sums of independent 64-bit hashes of the header and
+    of every record with its number.  Sums combine in any order, so the hot
+    file's records are hashed and summed by many tasks."""
+    recs = _records_as_arrays(files, manifest)
+    h1 = F.xxhash64(F.col("record_no"), F.col("vals"))
+    h2 = F.xxhash64(F.col("vals"), F.col("record_no"), F.lit("second"))
+    # Decimal sums do not overflow (a 30-digit sum holds 10^11 hashes).
+    dec = "decimal(20,0)"
+    sums = recs.groupBy("file_id").agg(F.sum(h1.cast(dec)).alias("_s1"), F.sum(h2.cast(dec)).alias("_s2"))
+    hdr = files.headers.select("file_id", F.xxhash64("header").cast(dec).alias("_h1"),
+                               F.hash("header").cast(dec).alias("_h2"))
+    zero = F.lit(0).cast(dec)
+    return (manifest.join(hdr, "file_id").join(sums, "file_id", "left")
+                    .select("file_id", "n_rows", "n_columns",
+                            (F.coalesce("_s1", zero) + F.col("_h1")).alias("fp1"),
+                            (F.coalesce("_s2", zero) + F.col("_h2")).alias("fp2")))
+
+
+def duplicate_uploads(files: StoredFiles, manifest: DataFrame) -> DataFrame:
+    """Accepted files whose parsed content (header and every record, in order)
+    equals another file's: ``(file_id, original_file_id, copies)`` where the
+    original is the smallest file id of the group and ``copies`` the group
+    size.  Files with unique content are left out."""
+    fp = content_fingerprints(files, manifest)
+    key = ["n_rows", "n_columns", "fp1", "fp2"]
+    groups = fp.groupBy(*key).agg(F.min("file_id").alias("original_file_id"),
+                                  F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return fp.join(groups, key).select("file_id", "original_file_id", F.col("copies").cast("long"))

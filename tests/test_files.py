@@ -157,3 +157,29 @@ def test_auto_clean_matches_rules(parsed):
     recs = result["cells"].select("file_id", "record_no").distinct().groupBy("file_id").agg(
         {"record_no": "max"}).collect()
     assert all(r["max(record_no)"] == got_counts[r.file_id] - 1 for r in recs)
+
+
+def test_duplicate_uploads(spark):
+    base = {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "1,2", "3,4"], 3: ["a,b", "3,4", "1,2"],
+            4: ["a;b", "1;2", "3;4"], 5: ["a,b", "1,2", "3,4"], 6: ["x"]}
+    uploads = spark.createDataFrame([(f, f"f{f}.csv") for f in base], "file_id long, title string")
+    sf = ingest.StoredFiles.from_lines(_lines_df(spark, base), materialize=False)
+    man = ingest.manifest(uploads, sf)
+    got = {(r.file_id, r.original_file_id, r.copies) for r in F_ops.duplicate_uploads(sf, man).collect()}
+    # File 4 parses to the same cells with another delimiter; 3 has its rows swapped.
+    assert got == {(1, 1, 4), (2, 1, 4), (4, 1, 4), (5, 1, 4)}
+
+
+def test_duplicate_uploads_match_parsed_content(parsed):
+    files, rows, uploads, titles = parsed
+    man = ingest.manifest(uploads, files)
+    got = {r.file_id: r.original_file_id for r in F_ops.duplicate_uploads(files, man).collect()}
+    content = {}
+    accepted = {r.file_id for r in man.collect()}
+    for f, (_, header, data) in B.parse_files(rows).items():
+        if f in accepted:
+            cols, _ = B.typed_table(header, data)
+            content.setdefault((tuple(header), tuple(tuple(c[i] for c in cols) for i in range(len(data)))),
+                               []).append(f)
+    want = {f: min(g) for g in content.values() if len(g) > 1 for f in g}
+    assert got == want
