@@ -91,5 +91,5 @@ def recommend_actions_all_files(spark: SparkSession, data_dir: str) -> DataFrame
     feats = feats.withColumns({"missing_ratio": F.coalesce("missing_ratio", F.lit(0.0)),
                                "unique_ratio": F.coalesce("unique_ratio", F.lit(0.0))})
     out = ml.predict(model, feats).select("file_id", "column_no", "column_name", "predicted")
-    out.write.mode("overwrite").parquet(f"{output_root(spark)}/recommendations/files")
+    out.write.parquet(new_output_path(spark, "recommendations/files"))
     return out

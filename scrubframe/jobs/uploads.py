@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, files as file_ops
-from ..session import new_output_path, output_root
+from ..session import new_output_path
 from ..sources import ingest
 from ..sources.lines import BLOCK_LINES
 from ..sources.tables import load
@@ -51,7 +51,7 @@ def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table."""
     files = stored_files(spark, data_dir)
     bad = catalog.malformed_records(files)
-    bad.write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine/malformed_records")
+    bad.write.parquet(new_output_path(spark, "quarantine/malformed_records"))
     return bad
 
 
@@ -60,7 +60,7 @@ def profile_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted file, also written as a table keyed by file."""
     files = stored_files(spark, data_dir)
     prof = file_ops.profile_files(files, _manifest(spark, data_dir, files))
-    prof.write.mode("overwrite").parquet(f"{output_root(spark)}/profiles/files")
+    prof.write.parquet(new_output_path(spark, "profiles/files"))
     return prof
 
 
@@ -86,18 +86,19 @@ def suggest_cleaning_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cleaning plan for every accepted file, also written keyed by file."""
     files = stored_files(spark, data_dir)
     plans = file_ops.suggest_plans(files, _manifest(spark, data_dir, files))
-    plans.write.mode("overwrite").parquet(f"{output_root(spark)}/plans/files")
+    plans.write.parquet(new_output_path(spark, "plans/files"))
     return plans
 
 
 def refresh_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with counted rows and columns merged in by file id,
-    written over the managed catalog copy (a rerun writes the same table)."""
+    written as a new catalog version.  The merge is a function of the
+    catalog and the files, so a rerun writes an identical version."""
     files = stored_files(spark, data_dir)
     uploads = load(spark, data_dir, "uploads")
     merged = catalog.merge_counts(uploads, _manifest(spark, data_dir, files))
-    path = f"{output_root(spark)}/catalog/uploads_counts"
-    merged.write.mode("overwrite").parquet(path)
+    path = new_output_path(spark, "catalog/uploads_counts")
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -106,7 +107,7 @@ def ingest_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     written for accepted files, rejected files quarantined."""
     files = stored_files(spark, data_dir)
     uploads = load(spark, data_dir, "uploads")
-    return catalog.ingest_files(uploads, files, f"{output_root(spark)}/ingest")
+    return catalog.ingest_files(uploads, files, new_output_path(spark, "ingest"))
 
 
 def resolve_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def validate_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = catalog.validate_edit_requests(requests, man, files, ingest.infer_types(files.cells))
     (requests.dropDuplicates(["request_id"])
              .join(checked.where(~F.col("valid")).select("request_id", "reason"), "request_id")
-             .write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine/edit_requests"))
+             .write.parquet(new_output_path(spark, "quarantine/edit_requests")))
     return checked.select("request_id", "file_id", "valid", "reason")
 
 

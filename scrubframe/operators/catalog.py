@@ -3,7 +3,7 @@ requests, lineage, account activity and operation history."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -45,18 +45,19 @@ def ingest_files(uploads: DataFrame, files: StoredFiles, out_dir: str) -> DataFr
     """Outcome per upload, writing parsed cells and inferred types of the
     accepted files and quarantining the rejected ones with their reason.
 
-    Outputs are written with overwrite semantics under fixed names, so a rerun
-    or a restart after a failure leaves exactly one copy of each.
+    ``out_dir`` must not exist yet; each run writes its own folder, and
+    Spark's commit protocol leaves nothing behind from a failed write, so a
+    rerun or a restart never adds to an earlier run's tables.
     """
     outcomes = upload_outcomes(uploads, files.delimiters)
     man = build_manifest(uploads, files)
     accepted = outcomes.where(F.col("accepted")).select("file_id")
     cells = files.cells.join(accepted, "file_id", "left_semi")
     types = infer_types(files.cells).join(accepted, "file_id", "left_semi")
-    cells.sortWithinPartitions("file_id", "record_no", "column_no").write.mode("overwrite").parquet(f"{out_dir}/cells")
-    types.write.mode("overwrite").parquet(f"{out_dir}/column_types")
+    cells.sortWithinPartitions("file_id", "record_no", "column_no").write.parquet(f"{out_dir}/cells")
+    types.write.parquet(f"{out_dir}/column_types")
     (uploads.join(outcomes.where(~F.col("accepted")), "file_id")
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+            .write.parquet(f"{out_dir}/quarantine"))
     return (outcomes.join(man, "file_id", "left")
                     .select("file_id", "accepted", "reason", "delimiter",
                             F.col("n_rows").cast("long"), F.col("n_columns").cast("int")))

@@ -39,27 +39,27 @@ def _ordered(df: DataFrame, order_by: str | None) -> DataFrame:
     return clean
 
 
-def write_csv(df: DataFrame, path: str, delimiter: str = ",", order_by: str | None = "_row",
-              overwrite: bool = False) -> Observation:
+def write_csv(df: DataFrame, path: str, delimiter: str = ",", order_by: str | None = "_row") -> Observation:
     """Write ``df`` as delimited text with a header, in ``order_by`` order
-    without the order column.  An existing ``path`` is an error unless
-    ``overwrite``.  Returns an observation holding the written row count."""
-    if not overwrite and path_exists(df.sparkSession, path):
+    without the order column.  An existing ``path`` is an error.  Returns an
+    observation holding the written row count."""
+    if path_exists(df.sparkSession, path):
         raise FileExistsError(path)
     obs = Observation("csv_write")
     out = _ordered(df, order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-    (out.write.mode("overwrite" if overwrite else "errorifexists")
+    (out.write.mode("errorifexists")
         .options(**CSV_WRITE_OPTIONS).option("sep", delimiter).csv(path))
     return obs
 
 
-def write_json(df: DataFrame, path: str, order_by: str | None = "_row", overwrite: bool = False) -> Observation:
-    """Write ``df`` as JSON lines, keeping null keys and non-ASCII text."""
-    if not overwrite and path_exists(df.sparkSession, path):
+def write_json(df: DataFrame, path: str, order_by: str | None = "_row") -> Observation:
+    """Write ``df`` as JSON lines, keeping null keys and non-ASCII text.  An
+    existing ``path`` is an error."""
+    if path_exists(df.sparkSession, path):
         raise FileExistsError(path)
     obs = Observation("json_write")
     out = _ordered(df, order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-    (out.write.mode("overwrite" if overwrite else "errorifexists")
+    (out.write.mode("errorifexists")
         .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
     return obs
 
