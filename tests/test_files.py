@@ -132,6 +132,7 @@ def test_dialects(spark):
 
 
 def test_upload_outcomes(spark):
+    # Catalog titles made up for the test.
     uploads = spark.createDataFrame(
         [(1, "a.csv"), (2, "b.CSV"), (3, "c.csv "), (4, "d.txt"), (5, "e.csv")], "file_id long, title string")
     raw = _lines_df(spark, {1: ["a", "1"], 2: ["a"], 3: ["a"], 4: ["a"]})
@@ -160,6 +161,7 @@ def test_auto_clean_matches_rules(parsed):
 
 
 def test_duplicate_uploads(spark):
+    # Small files made up for the test.
     base = {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "1,2", "3,4"], 3: ["a,b", "3,4", "1,2"],
             4: ["a;b", "1;2", "3;4"], 5: ["a,b", "1,2", "3,4"], 6: ["x"]}
     uploads = spark.createDataFrame([(f, f"f{f}.csv") for f in base], "file_id long, title string")
