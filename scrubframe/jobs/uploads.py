@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, files as file_ops
-from ..session import new_output_path
+from ..session import materialize, new_output_path
 from ..sources import ingest
 from ..sources.lines import BLOCK_LINES
 from ..sources.tables import load
@@ -123,7 +123,7 @@ def validate_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     files = stored_files(spark, data_dir)
     requests = load(spark, data_dir, "edit_requests")
     man = _manifest(spark, data_dir, files)
-    checked = catalog.validate_edit_requests(requests, man, files, ingest.infer_types(files.cells))
+    checked = catalog.validate_edit_requests(requests, man, files, materialize(ingest.infer_types(files.cells), "types"))
     (requests.dropDuplicates(["request_id"])
              .join(checked.where(~F.col("valid")).select("request_id", "reason"), "request_id")
              .write.parquet(new_output_path(spark, "quarantine/edit_requests")))
@@ -228,7 +228,7 @@ def replay_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..plans.edits import replay
     files = stored_files(spark, data_dir)
     man = _manifest(spark, data_dir, files)
-    types = ingest.infer_types(files.cells)
+    types = materialize(ingest.infer_types(files.cells), "types")
     requests = load(spark, data_dir, "edit_requests").dropDuplicates(["request_id"])
     checked = catalog.validate_edit_requests(requests, man, files, types)
     valid = requests.join(checked.where(F.col("valid")).select("request_id"), "request_id", "left_semi")

@@ -13,12 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranks import exact_quantiles
+from ..session import materialize
 from ..sources import lines as L
 from ..sources.ingest import StoredFiles, infer_types, typed_cells, typed_key
 
 KEY = ["file_id", "column_no"]
 
 
+def _column_types(files: StoredFiles, types: DataFrame | None) -> DataFrame:
+    """Inferred column types, written once: several branches of a profile
+    need them, and each would otherwise repeat a pass over every cell."""
+    return types if types is not None else materialize(infer_types(files.cells), "column_types")
+
+
 def _records_as_arrays(files: StoredFiles, manifest: DataFrame) -> DataFrame:
     """``(file_id, record_no, vals)`` with each record padded or cut to the
     header width and missing tokens as null."""
@@ -62,7 +69,7 @@ def _accepted_cells(files: StoredFiles, manifest: DataFrame) -> DataFrame:
 def column_profiles(files: StoredFiles, manifest: DataFrame, types: DataFrame | None = None) -> DataFrame:
     """Per accepted file and column: inferred type, missing and distinct
     counts, and min, max and mean for numeric columns."""
-    types = infer_types(files.cells) if types is None else types
+    types = _column_types(files, types)
     typed = typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi")
     agg = typed.groupBy(*KEY).agg(
         F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
@@ -96,7 +103,7 @@ def column_features(files: StoredFiles, manifest: DataFrame, types: DataFrame |
     Distinct values compare by inferred type.  ``std_dev`` is the sample
     deviation of numeric values, 0 when fewer than two or not numeric.
     """
-    types = infer_types(files.cells) if types is None else types
+    types = _column_types(files, types)
     typed = typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi")
     agg = typed.groupBy(*KEY).agg(
         F.count_if(F.col("value").isNull()).alias("_missing"),
@@ -150,7 +157,7 @@ def approx_profiles(files: StoredFiles, manifest: DataFrame, rsd: float = 0.01)
         F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
     agg = refine_small_estimates(cells, KEY, agg)
-    cols = _file_columns(files, manifest, infer_types(files.cells)).select(*KEY)
+    cols = _file_columns(files, manifest, _column_types(files, None)).select(*KEY)
     return (cols.join(agg, KEY, "left")
                 .select(*KEY, F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
                         F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")))
@@ -166,7 +173,7 @@ def suggest_plans(files: StoredFiles, manifest: DataFrame, types: DataFrame | No
     null), then outlier removal for numeric columns with values outside the
     ``k``-IQR fences.
     """
-    types = infer_types(files.cells) if types is None else types
+    types = _column_types(files, types)
     typed = typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi")
     cols = _file_columns(files, manifest, types)
     numeric = F.col("data_type").isin("bigint", "double")
