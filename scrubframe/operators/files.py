@@ -174,9 +174,13 @@ def suggest_plans(files: StoredFiles, manifest: DataFrame, types: DataFrame | No
     ``k``-IQR fences.
     """
     types = _column_types(files, types)
-    typed = typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi")
+    # Typed cells feed the fill, numeric and outlier branches: written once.
+    typed = materialize(typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi"),
+                        "typed_cells")
     cols = _file_columns(files, manifest, types)
     numeric = F.col("data_type").isin("bigint", "double")
+    # No file has more values in a column than records.
+    largest = manifest.agg(F.max("n_rows")).first()[0] or 0
 
     nulls = typed.groupBy(*KEY).agg(F.count_if(F.col("value").isNull()).alias("affected"))
     fills = (cols.join(nulls, KEY).where(F.col("affected") > 0)
@@ -193,7 +197,7 @@ def suggest_plans(files: StoredFiles, manifest: DataFrame, types: DataFrame | No
                        F.lit("remove_duplicates").alias("action"), "affected", F.lit(2).alias("_rule")))
 
     nums = typed.where(F.col("num").isNotNull() & numeric)
-    q = exact_quantiles(nums, KEY, "num", [0.25, 0.75])
+    q = exact_quantiles(nums, KEY, "num", [0.25, 0.75], max_group_size=largest)
     iqr = F.col("q1") - F.col("q0")
     fences = q.select(*KEY, (F.col("q0") - F.lit(k) * iqr).alias("lo"), (F.col("q1") + F.lit(k) * iqr).alias("hi"))
     outl = (nums.join(fences, KEY)
