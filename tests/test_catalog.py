@@ -84,3 +84,29 @@ def test_approx_specimen_profiles(spark, data_root, scale):
         vals = cols[r.column_name]
         assert _rank_ok(vals, r.q1, 0.25) and _rank_ok(vals, r.q3, 0.75)
         assert r.n_outliers == sum(v < r.lower_fence or v > r.upper_fence for v in vals)
+
+
+def test_profile_drift_and_catalog_counts(spark, env):
+    from scrubframe.operators import files as F_ops
+    d, files, man, rows, titles = env
+    uploads = spark.read.parquet(os.path.join(d, "uploads.parquet"))
+    prof = B.file_profiles(rows, titles)
+    links = [(r.file_id, r.parent_file_id) for r in uploads.select("file_id", "parent_file_id").collect()]
+    want = {f: (p, prof[f][0] - prof[p][0], prof[f][1] - prof[p][1], prof[f][2] - prof[p][2],
+                prof[f][3] - prof[p][3])
+            for f, p in links if p is not None and f in prof and p in prof}
+    got = {r.file_id: (r.parent_file_id, r.rows_delta, r.columns_delta, r.null_cells_delta, r.duplicates_delta)
+           for r in catalog.profile_drift(uploads, F_ops.profile_files(files, man)).collect()}
+    assert got == want
+
+    counted = B.manifest(rows, titles)
+    merged = catalog.merge_counts(uploads, man)
+    assert merged.columns == uploads.columns
+    before = {r.file_id: r for r in uploads.collect()}
+    for r in merged.collect():
+        if r.file_id in counted:
+            assert (r.rows_count, r.columns_count) == (counted[r.file_id][1], counted[r.file_id][2])
+        else:
+            assert (r.rows_count, r.columns_count) == (before[r.file_id].rows_count, before[r.file_id].columns_count)
+    again = catalog.merge_counts(merged, man)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
