@@ -110,3 +110,34 @@ def test_profile_drift_and_catalog_counts(spark, env):
             assert (r.rows_count, r.columns_count) == (before[r.file_id].rows_count, before[r.file_id].columns_count)
     again = catalog.merge_counts(merged, man)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_file_column_features(spark, env):
+    import statistics
+    from scrubframe.operators import files as F_ops
+    d, files, man, rows, titles = env
+    accepted = B.manifest(rows, titles)
+    want = {}
+    for f, (_, header, data) in B.parse_files(rows).items():
+        if f not in accepted:
+            continue
+        cols, types = B.typed_table(header, data)
+        n = len(data)
+        for j, col in enumerate(cols):
+            t = types[j]
+            missing = sum(v is None for v in col)
+            is_int = int(t == "bigint" and missing == 0)
+            is_float = int(t == "double" or (t == "bigint" and missing > 0))
+            code = 0 if t in ("string", "boolean") else (1 if is_float else 2)
+            keys = {B.typed_key(v, t) for v in col if v is not None}
+            nums = [float(v) for v in col if v is not None] if t in ("bigint", "double") else []
+            std = statistics.stdev(nums) if len(nums) >= 2 else 0.0
+            want[(f, j)] = (None if n == 0 else missing / n, is_int, is_float, int(t in ("string", "boolean")),
+                            code, None if n == 0 else len(keys) / n, std)
+    got = {(r.file_id, r.column_no): r for r in F_ops.column_features(files, man).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g.is_int, g.is_float, g.is_object, g.type_code) == w[1:5]
+        for a, b in [(g.missing_ratio, w[0]), (g.unique_ratio, w[5]), (g.std_dev, w[6])]:
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)
