@@ -108,6 +108,7 @@ def scan_versions(versions: DataFrame, ledger: str, key: str = "doc_id", content
     (rows.alias("r").join(todo.alias("t"), (F.col("r.blob") == F.col("t.blob")) & F.col("r.key").eqNullSafe(F.col("t.owner")))
      .select("t.blob", "t.rules", "r.content")
      .mapInArrow(_scanner(rules), f"blob binary, rules array<string>, findings {FINDINGS}")
+     .dropDuplicates(["blob"])   # the owner's row may be repeated
      .write.mode("append").parquet(ledger))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
     found = (spark.read.parquet(ledger).filter(F.size("findings") > 0)

@@ -25,7 +25,7 @@ def _quotas(asked: np.ndarray, sizes: np.ndarray, most: float) -> np.ndarray:
     return granted / np.maximum(1, asked)
 
 
-def propagate(members: DataFrame, shards: int, rounds: int = 3, slack: float = 0.05) -> DataFrame:
+def propagate(members: DataFrame, shards: int, rounds: int = 4, slack: float = 0.2) -> DataFrame:
     """``row`` and ``shard`` after some rounds.
 
     ``members`` has ``row`` (unique), ``shard`` to start from and ``links``, an
