@@ -4,8 +4,10 @@ Two documents link when their sets of word shingles have a Jaccard similarity
 of at least ``PERCENT``; groups are what links connect.  Most texts are as far
 as can be from any other, so pivots are drawn where texts do meet:
 
-1. Documents that can link share one of their rarest shingles.  Those that
-   share one form a region, and its smallest member is the region's pivot.
+1. Of each set, the shingles with the smallest hashes are kept: so many that two
+   documents that link must have several kept ones in common.  Documents with
+   too few shared ones drop out.  Those that share one of their rarest form a
+   region, and its smallest member is the region's pivot.
 2. Each member's distance to its pivots is computed; near ones link to it.
 3. Members further out are compared with those whose distance to the pivot
    differs by no more than the linking distance: the triangle inequality rules
@@ -23,13 +25,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from scrubframe.llm import words as W
 from scrubframe.session import materialize
 
 #: Bits of the filter that finds the documents whose sets are needed.
 _FILTER = 1 << 23
+#: Percent of a set that linked documents must share among their kept shingles.
+SHARED = 5
 
 
 def document_sets(piece: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
@@ -45,52 +49,24 @@ def document_sets(piece: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
             yield W.run_hashes(hashes[a:z], z - a) if z > a else np.zeros(0, np.uint64)
 
 
-def _repeated(k: int, most: int = 2_000_000):
-    """Shingles met in more than one text, counted over stretches of rows."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+def _describe(k: int, percent: int):
+    """Size, identity and smallest shingles of each document's set.
 
-        def out() -> pa.RecordBatch:
-            value, times = np.unique(np.concatenate(held) if held else np.zeros(0, np.uint64), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(value[times > 1].view(np.int64)), pa.array(times[times > 1])], ["shingle", "times"])
-
-        for piece in (p for b in batches for p in W.pieces(b, "text")):
-            for s in document_sets(piece, k):
-                held.append(s)
-                size += len(s)
-            if size > most:
-                yield out()
-                held, size = [], 0
-        yield out()
-
-    return count
-
-
-def _describe(k: int, percent: int, common):
-    """Size, identity and rarest shingles of each document's set."""
+    Linked sets of n and m shingles have at least ``percent`` of the larger in
+    common.  So if each keeps the share that it may miss and ``SHARED`` more,
+    at least ``SHARED`` of the smaller one is common to what both keep.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranked = common.value                     # rarest first
-        order = np.argsort(ranked)
-        known = ranked[order]
         for piece in (p for b in batches for p in W.pieces(b, "text")):
-            nodes, sizes, rare = [], [], []
+            nodes, sizes, small = [], [], []
             for s in document_sets(piece, k):
                 n = len(s)
                 sizes.append(n)
                 nodes.append(int(W.mix(np.array([W.mix(s).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]))
-                wanted = n - -(-percent * n // 100) + 1 if n else 0
-                if len(known) and n:
-                    at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                    often = known[at] == s
-                    first = s[~often][:wanted]
-                    if len(first) < wanted:
-                        first = np.concatenate((first, ranked[np.sort(order[at[often]])[:wanted - len(first)]]))
-                else:
-                    first = s[:wanted]
-                rare.append(first.view(np.int64))
+                small.append(s[:n - -(-percent * n // 100) - (-SHARED * n // 100)].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"], piece["row"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "row", "node", "size", "rare"])
+                [piece["doc_id"], piece["row"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(small, pa.list_(pa.int64()))],
+                ["doc_id", "row", "node", "size", "small"])
 
     return describe
 
@@ -138,6 +114,28 @@ def _join_window(percent: int):
     return join
 
 
+def _regions(members: DataFrame, percent: int) -> DataFrame:
+    """``shingle`` and ``node`` where nodes meet that can still link.
+
+    ``members`` has a row for each kept shingle of a node, and ``size``.
+    """
+    meet = members.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("shingle")
+    members = materialize(members.join(meet, "shingle"), "similar-shared")
+    # The partner may be smaller, and then needs to share less.
+    least = F.greatest(F.lit(1), F.ceil(F.col("size") * percent * SHARED / 10_000 - 1e-9))
+    for _ in range(2):
+        able = members.groupBy("node").agg(F.count("*").alias("shared"), F.first("size").alias("size")).filter(F.col("shared") >= least)
+        members = members.join(able.select("node"), "node")
+        crowd = members.groupBy("shingle").agg(F.count("*").alias("crowd")).filter("crowd > 1")
+        members = materialize(members.join(crowd, "shingle").drop("crowd"), "similar-shared")
+    # With so many in common, one is left when each node's most crowded go.
+    able = members.groupBy("node").agg(F.count("*").alias("shared"))
+    crowd = members.groupBy("shingle").agg(F.count("*").alias("crowd"))
+    rarest = Window.partitionBy("node").orderBy("crowd", "shingle")
+    return (members.join(crowd, "shingle").join(able, "node").withColumn("nth", F.row_number().over(rarest))
+            .filter(F.col("nth") <= F.col("shared") - least + 1).select("shingle", "node"))
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that connect all linked nodes; ``members`` has ``shingle`` and ``node``."""
     pivots = members.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot < last").drop("last")
@@ -184,26 +182,22 @@ def components(links: DataFrame) -> DataFrame:
         roots = step.select("node", F.col("next").alias("root"))
 
 
-def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85, common: int = 200_000) -> DataFrame:
+def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     """The group of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to, a row per row.  Null and wordless texts have empty sets and link
-    with nothing.  The ``common`` most repeated shingles are looked at last when
-    a document's rarest are chosen; this sets the work, never the result.
+    with nothing.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    often = (docs.select("text").mapInArrow(_repeated(k), "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-             .orderBy(F.desc("times"), "shingle").limit(common).toArrow())
-    ranked = spark.sparkContext.broadcast(often["shingle"].to_numpy()[::-1].view(np.uint64).copy())
-    described = materialize(rows.mapInArrow(_describe(k, percent, ranked), "doc_id long, row long, node long, size long, rare array<long>"), "similar-documents")
+    described = materialize(rows.mapInArrow(_describe(k, percent), "doc_id long, row long, node long, size long, small array<long>"), "similar-documents")
     filled = described.filter("size > 0")
     owners = filled.groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
-    members = (filled.join(owners.select("node", "row"), ["node", "row"]).select("node", F.explode("rare").alias("shingle")))
-    crowded = members.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("shingle")
-    members = materialize(members.join(crowded, "shingle"), "similar-regions")
+    members = (filled.join(owners.select("node", "row"), ["node", "row"]).dropDuplicates(["node"])
+               .select("node", "size", F.explode("small").alias("shingle")))
+    members = materialize(_regions(members, percent), "similar-regions")
     needed = members.select("node").distinct().join(owners, "node").select("node", "row")
     bits = spark.sparkContext.broadcast(row_filter(needed))
     sets = materialize(rows.select("row", "text").mapInArrow(_sets(k, bits), "row long, shingles array<long>")
@@ -214,5 +208,5 @@ def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85, common: int =
     linked = named.join(smallest, "root").select("node", "component_id")
     alone = owners.select("node", F.col("first").alias("own"))
     groups = alone.join(linked, "node", "left").select("node", F.coalesce("component_id", "own").alias("component_id"))
-    return (described.drop("rare", "row").join(groups, "node", "left")
+    return (described.drop("small", "row").join(groups, "node", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
