@@ -9,6 +9,7 @@ reaches a query's current k-th best are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -85,57 +86,72 @@ class _Best:
         query, ids, score = (np.concatenate(x) for x in ((self.query, query), (self.id, ids), (self.score, score)))
         order = np.lexsort((ids, -score, query))
         query, ids, score = query[order], ids[order], score[order]
+        new = np.ones(len(ids), bool)      # a repeated row counts once
+        new[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1]) | (score[1:] != score[:-1])
+        query, ids, score = query[new], ids[new], score[new]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         last = rank == self.k - 1
+        self.least = self.least.copy()
         self.least[query[last]] = score[last]
         keep = rank < self.k
         self.query, self.id, self.score = query[keep], ids[keep], score[keep]
 
 
-def _search(queries, centre: np.ndarray, k: int, margin: float):
+def best_of_sample(ids: np.ndarray, queries: np.ndarray, sample: pa.Table, k: int) -> _Best:
+    """Each query's best rows in a sample, which the search starts from."""
+    best = _Best(len(ids), k)
+    if len(sample):
+        v, own = _matrix(sample["vector"].combine_chunks(), queries.shape[1]), sample["vec_id"].to_numpy()
+        for at in range(0, len(ids), 1024):
+            score = queries[at:at + 1024] @ v.T
+            score[ids[at:at + 1024, None] == own] = -np.inf
+            top = np.argpartition(-score, min(k, len(own)) - 1, axis=1)[:, :k]
+            i, j = np.repeat(np.arange(len(score)), top.shape[1]), top.ravel()
+            i, j = i[np.isfinite(score[i, j])] + at, j[np.isfinite(score[i, j])]
+            best.add(i, own[j], exact_scores(queries[i], v[j]))
+    return best
+
+
+def _search(queries, centre: np.ndarray, margin: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        q_ids, q = queries.value
+        q_ids, q, start = queries.value
+        best = copy(start)
         dim = q.shape[1]
         turned = (q @ rotation(dim)).astype(np.float32) / np.float32(np.sqrt(dim))
-        q_length, base, best = np.linalg.norm(q, axis=1), q @ centre, _Best(len(q), k)
+        q_length, base, rough = np.linalg.norm(q, axis=1), q @ centre, q.astype(np.float32)
         for b in batches:
             for at in range(0, len(b), 1024):
                 p = b.slice(at, 1024)
                 ids, v = p["vec_id"].to_numpy(), _matrix(p["vector"], dim)
                 bits = np.unpackbits(np.frombuffer(b"".join(p["code"].to_pylist()), np.uint8).reshape(len(p), -1), axis=1, count=dim)
+                norms = np.linalg.norm(v, axis=1)
                 length, fit = p["length"].to_numpy(), p["fit"].to_numpy()
                 estimate = turned @ (bits.astype(np.float32) * 2 - 1).T * (length / fit).astype(np.float32) + base[:, None].astype(np.float32)
                 error = margin * length * np.sqrt(np.maximum(0, 1 - fit**2)) / fit / np.sqrt(max(1, dim - 1))
                 upper = estimate + np.outer(q_length, error).astype(np.float32) + np.float32(1e-5)
-                if not np.isfinite(best.least).all():
-                    # The best estimates give a first k-th best to compare with.
-                    top = np.argpartition(-estimate, min(k, len(p) - 1), axis=1)[:, :k + 1]
-                    first = np.zeros(estimate.shape, bool)
-                    np.put_along_axis(first, top, True, 1)
-                else:
-                    first = np.zeros(estimate.shape, bool)
-                for wanted in (first, ~first):
-                    i, j = np.nonzero(wanted & (upper >= best.least[:, None]))
-                    other = q_ids[i] != ids[j]
-                    i, j = i[other], j[other]
-                    for s in range(0, len(i), 200_000):
-                        a, c = i[s:s + 200_000], j[s:s + 200_000]
-                        score = exact_scores(q[a], v[c])
-                        good = score >= best.least[a]
-                        best.add(a[good], ids[c[good]], score[good])
+                i, j = np.nonzero(upper >= best.least.astype(np.float32)[:, None])
+                for s in range(0, len(i), 100_000):
+                    a, c = i[s:s + 100_000], j[s:s + 100_000]
+                    # Single precision is enough to leave out most of them.
+                    near = np.einsum("ij,ij->i", rough[a], v[c]) >= best.least[a] - 1e-4 * q_length[a] * norms[c]
+                    a, c = a[near & (q_ids[a] != ids[c])], c[near & (q_ids[a] != ids[c])]
+                    score = exact_scores(q[a], v[c])
+                    good = score >= best.least[a]
+                    best.add(a[good], ids[c[good]], score[good])
         yield pa.RecordBatch.from_arrays([pa.array(q_ids[best.query]), pa.array(best.id), pa.array(best.score)], ["query_id", "vec_id", "score"])
 
     return search
 
 
-def nearest(index: DataFrame, centre: np.ndarray, queries: DataFrame, k: int = 20, margin: float = 3.0,
-            per_pass: int = 32_768, key: str = "vec_id", column: str = "embedding") -> DataFrame:
+def nearest(index: DataFrame, centre: np.ndarray, queries: DataFrame, k: int = 20, margin: float = 2.0,
+            per_pass: int = 32_768, sample: int = 8_192, key: str = "vec_id", column: str = "embedding") -> DataFrame:
     """The ``k`` rows of the index with the largest inner product for each query.
 
     Queries are searched in passes of about ``per_pass``, which bounds what is
     sent to the executors; each pass reads the whole index.  ``margin`` is the
-    width of the error bound in standard deviations: 3 misses about one true
-    neighbour in a thousand.  Rows with the query's own id are left out, ties go
+    width of the error bound in standard deviations: 2 misses about one true
+    neighbour in a hundred.  Each query starts from its best among ``sample`` rows of
+    the index.  Rows with the query's own id are left out, ties go
     to the smaller id.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``.  Queries and rows that cannot be compared take no part, repeated
     ids count once, and an empty table gives an empty result.
@@ -143,12 +159,14 @@ def nearest(index: DataFrame, centre: np.ndarray, queries: DataFrame, k: int = 2
     spark = index.sparkSession
     wanted = clean_vectors(queries, key, column).filter(F.size("vector") == len(centre)).dropDuplicates(["vec_id"])
     passes = max(1, -(-wanted.count() // per_pass)) if len(centre) else 0
+    some = index.select("vec_id", "vector").dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
     found = spark.createDataFrame([], "query_id long, vec_id long, score double")
     for n in range(passes):
         own = wanted.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == n).orderBy("vec_id").toArrow()
         if len(own):
-            packed = spark.sparkContext.broadcast((own["vec_id"].to_numpy(), _matrix(own["vector"].combine_chunks(), len(centre)).astype(np.float64)))
-            found = found.union(index.mapInArrow(_search(packed, centre, k, margin), found.schema))
+            ids, q = own["vec_id"].to_numpy(), _matrix(own["vector"].combine_chunks(), len(centre)).astype(np.float64)
+            packed = spark.sparkContext.broadcast((ids, q, best_of_sample(ids, q, some, k)))
+            found = found.union(index.mapInArrow(_search(packed, centre, margin), found.schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
