@@ -96,7 +96,11 @@ def row_filter(rows: DataFrame) -> np.ndarray:
 
 
 def _join_window(percent: int):
-    """Link the outer documents of one window to all its members."""
+    """Link the outer documents of one window to all its members.
+
+    Members that are connected already count as one: an outer document is
+    paired with one of them, so the pairs grow with the members only.
+    """
     def join(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         outer = group[group.outer].drop_duplicates("node")
         inner = group[~group.outer].drop_duplicates("node")
@@ -105,34 +109,36 @@ def _join_window(percent: int):
             sizes = np.array([len(s) for s in inner.shingles])
             value, at = np.unique(np.concatenate(inner.shingles.to_list()), return_inverse=True)
             starts, nodes, far = np.concatenate(([0], np.cumsum(sizes)[:-1])), inner.node.to_numpy(), inner.distance.to_numpy()
+            part = np.where(inner.near, -1, np.arange(len(inner)))   # those near the pivot are connected
             for node, own, distance in zip(outer.node, outer.shingles, outer.distance):
                 common = np.add.reduceat(np.isin(value, own, assume_unique=True)[at].astype(np.int64), starts)
                 near = (100 * common >= percent * (sizes + len(own) - common)) & (nodes != node) & (np.abs(far - distance) <= 1.001 - percent / 100)
-                pairs += [(node, other) for other in nodes[near]]
+                parts, one = np.unique(part[near], return_index=True)
+                pairs += [(node, other) for other in nodes[near][one]]
+                if len(parts) > 1:
+                    part[np.isin(part, parts)] = parts[0]
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return join
 
 
-def _regions(members: DataFrame, percent: int) -> DataFrame:
+def _regions(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``shingle`` and ``node`` where nodes meet that can still link.
 
-    ``members`` has a row for each kept shingle of a node, and ``size``.
+    ``members`` has a row for each kept ``shingle`` of a ``node``, and ``sizes``
+    the ``size`` of each node's set.
     """
-    meet = members.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("shingle")
+    meet = members.groupBy("shingle").count().filter("count > 1").select("shingle")
     members = materialize(members.join(meet, "shingle"), "similar-shared")
     # The partner may be smaller, and then needs to share less.
     least = F.greatest(F.lit(1), F.ceil(F.col("size") * percent * SHARED / 10_000 - 1e-9))
-    for _ in range(2):
-        able = members.groupBy("node").agg(F.count("*").alias("shared"), F.first("size").alias("size")).filter(F.col("shared") >= least)
-        members = members.join(able.select("node"), "node")
-        crowd = members.groupBy("shingle").agg(F.count("*").alias("crowd")).filter("crowd > 1")
-        members = materialize(members.join(crowd, "shingle").drop("crowd"), "similar-shared")
+    able = members.groupBy("node").agg(F.count("*").alias("shared")).join(sizes, "node").filter(F.col("shared") >= least)
+    members = members.join(able, "node")
     # With so many in common, one is left when each node's most crowded go.
-    able = members.groupBy("node").agg(F.count("*").alias("shared"))
-    crowd = members.groupBy("shingle").agg(F.count("*").alias("crowd"))
+    crowd = members.groupBy("shingle").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     rarest = Window.partitionBy("node").orderBy("crowd", "shingle")
-    return (members.join(crowd, "shingle").join(able, "node").withColumn("nth", F.row_number().over(rarest))
+    again = Window.partitionBy("node")
+    return (members.join(crowd, "shingle").withColumn("nth", F.row_number().over(rarest)).withColumn("shared", F.count("*").over(again))
             .filter(F.col("nth") <= F.col("shared") - least + 1).select("shingle", "node"))
 
 
@@ -160,9 +166,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     dealt = (outer.join(parts, ["pivot", "window"]).withColumn("i", part("outer_parts")).withColumn("j", every("inner_parts")).withColumn("outer", F.lit(True))
-             .select("pivot", "window", "i", "j", "node", "distance", "outer")
+             .select("pivot", "window", "i", "j", "node", "distance", "near", "outer")
              .unionByName(inner.join(parts, ["pivot", "window"]).withColumn("i", every("outer_parts")).withColumn("j", part("inner_parts"))
-                          .withColumn("outer", F.lit(False)).select("pivot", "window", "i", "j", "node", "distance", "outer")))
+                          .withColumn("outer", F.lit(False)).select("pivot", "window", "i", "j", "node", "distance", "near", "outer")))
     far = dealt.join(own, "node").groupBy("pivot", "window", "i", "j").applyInPandas(_join_window(percent), "a long, b long")
     return near.union(far).distinct()
 
@@ -194,10 +200,10 @@ def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
     described = materialize(rows.mapInArrow(_describe(k, percent), "doc_id long, row long, node long, size long, small array<long>"), "similar-documents")
     filled = described.filter("size > 0")
-    owners = filled.groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
+    owners = filled.groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"), F.first("size").alias("size"))
     members = (filled.join(owners.select("node", "row"), ["node", "row"]).dropDuplicates(["node"])
-               .select("node", "size", F.explode("small").alias("shingle")))
-    members = materialize(_regions(members, percent), "similar-regions")
+               .select("node", F.explode("small").alias("shingle")))
+    members = materialize(_regions(members, owners.select("node", "size"), percent), "similar-regions")
     needed = members.select("node").distinct().join(owners, "node").select("node", "row")
     bits = spark.sparkContext.broadcast(row_filter(needed))
     sets = materialize(rows.select("row", "text").mapInArrow(_sets(k, bits), "row long, shingles array<long>")
