@@ -77,70 +77,45 @@ def quantile_ranks(n: Column, p: float) -> tuple[Column, Column, Column]:
     return lo, hi, pos - lo
 
 
-# Groups with at most this many values get their quantiles from the built-in
-# ``percentile`` aggregate, whose buffer then holds at most this many entries;
-# larger groups are ranked by range partitioning.
-IN_MEMORY_LIMIT = 200_000
+def running_totals(values: DataFrame, group_by: Sequence[str], value: str, name: str = "before") -> DataFrame:
+    """Distinct values per group with ``n``, how often each occurs, and the
+    number of smaller values in its group; nulls come first.
 
-
-def exact_quantiles(values: DataFrame, group_by: Sequence[str], value: str,
-                    probs: Sequence[float], in_memory_limit: int = IN_MEMORY_LIMIT,
-                    max_group_size: int | None = None) -> DataFrame:
+    A value is one row however frequent it is, so neither a large group nor a
+    dominant value ends up in one task.
+    """
+    group_by = list(group_by)
+    spark = values.sparkSession
+    keys = _as_cols([*group_by, value])
+    counted = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    # Range bounds are sampled, so both uses must read one written copy.
+    counted = materialize(counted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+                                 .withColumn("_pid", F.spark_partition_id()), "value_counts")
+    groups = _as_cols(group_by)
+    upto = lambda *by: Window.partitionBy(*groups, *by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counted.groupBy(*groups, "_pid").agg(F.sum("n").alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(upto("_pid")), F.lit(0))).drop("_n"))
+    return (counted.withColumn(name, F.coalesce(F.sum("n").over(upto("_pid", c(value))), F.lit(0)))
+            .join(offsets, ["_pid", *group_by]).withColumn(name, F.col(name) + F.col("_offset")).drop("_pid", "_offset"))
+
+
+def exact_quantiles(values: DataFrame, group_by: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per group.
 
     ``values`` holds one row per value (nulls are ignored).  The result has
     the group columns plus ``q0, q1, ...`` for each probability; groups
     without values are absent.
-
-    Values are counted per group first.  Groups of at most
-    ``in_memory_limit`` values use the built-in ``percentile`` (bounded
-    memory per group); larger groups are ranked with :func:`with_position`,
-    which spreads one group over many tasks.  A caller that knows an upper
-    bound on the group sizes passes it as ``max_group_size`` to skip the
-    counting pass when the bound is within the limit.
     """
     group_by = list(group_by)
-    vals = values.select(*[c(g) for g in group_by], c(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull())
-    if max_group_size is not None and max_group_size <= in_memory_limit:
-        return _in_memory(vals, group_by, probs)
-    counts = vals.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_cnt"))
-    big = counts.where(F.col("_cnt") > in_memory_limit)
-    if big.limit(1).count() == 0:
-        return _in_memory(vals, group_by, probs)
-    small = counts.where(F.col("_cnt") <= in_memory_limit).select(*group_by)
-    big_keys = big.select(*group_by)
-    if group_by:
-        small_vals = vals.join(small, group_by, "left_semi")
-        big_vals = vals.join(big_keys, group_by, "left_semi")
-        return _in_memory(small_vals, group_by, probs).unionByName(_ranked_quantiles(big_vals, group_by, probs))
-    return _ranked_quantiles(vals, group_by, probs)
-
-
-def _in_memory(vals: DataFrame, group_by: list[str], probs: Sequence[float]) -> DataFrame:
-    qs = F.percentile(F.col("_v"), [float(p) for p in probs])
-    return (vals.groupBy(*group_by).agg(qs.alias("_q"))
-                .select(*group_by, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]))
-
-
-def _ranked_quantiles(vals: DataFrame, group_by: list[str], probs: Sequence[float]) -> DataFrame:
-    ranked, per_task = _ranked(vals, ["_v"], group_by, "_pos")
-    counts = per_task.groupBy(*group_by).agg(F.sum("_n").alias("_cnt"))
-    # Target ranks per group and probability, as rows.
-    targets = counts.select(
-        *group_by,
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("_qi"),
-                     quantile_ranks(F.col("_cnt"), p)[0].alias("_lo"),
-                     quantile_ranks(F.col("_cnt"), p)[1].alias("_hi"),
-                     quantile_ranks(F.col("_cnt"), p)[2].alias("_w"))
-            for i, p in enumerate(probs)])).alias("_t"),
-    ).select(*group_by, "_t.*")
-    wanted = targets.select(*group_by, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    picked = ranked.join(wanted.distinct(), on=[*group_by, "_pos"], how="inner")
-    lo_v = picked.select(*group_by, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi_v = picked.select(*group_by, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    q = (targets.join(lo_v, on=[*group_by, "_lo"]).join(hi_v, on=[*group_by, "_hi"])
-                .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_w")))
-    aggs = [F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
-    return q.groupBy(*group_by).agg(*aggs)
+    vals = values.select(*[c(g) for g in group_by], c(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    totals = running_totals(vals, group_by, "_v", "_before")
+    sizes = totals.groupBy(*_as_cols(group_by)).agg(F.sum("n").alias("_size"))
+    placed = totals.join(sizes, group_by) if group_by else totals.crossJoin(F.broadcast(sizes))
+    # The value at a rank is the smallest one with more values up to it.
+    at = lambda rank: F.min(F.when(F.col("_before") + F.col("n") > rank, F.col("_v")))
+    ranks = [quantile_ranks(F.col("_size"), p) for p in probs]
+    found = placed.groupBy(*_as_cols(group_by)).agg(
+        F.first("_size").alias("_size"), *[at(r[k]).alias(f"_{i}_{k}") for i, r in enumerate(ranks) for k in (0, 1)])
+    between = lambda i, w: F.col(f"_{i}_0") + (F.col(f"_{i}_1") - F.col(f"_{i}_0")) * w
+    return (found.where(F.col("_size").isNotNull())
+            .select(*_as_cols(group_by), *[between(i, r[2]).alias(f"q{i}") for i, r in enumerate(ranks)]))

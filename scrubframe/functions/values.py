@@ -26,11 +26,11 @@ DELIMITERS = (",", ";", "\t", "|")
 # The wider list, for callers who want hyphen and underscore to compete.
 DELIMITERS_WIDE = (",", ";", "\t", "|", "_", "-")
 
-# An optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign and ASCII digits.  ``$`` would also match before a last line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+(?![\s\S])"
 # An optional sign, digits with at most one dot and at least one digit, and an
 # optional exponent.  '.25' and '1e3' pass; '1,5', '$3', ' 4', '1d' and 'NaN' fail.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 # Texts that read as booleans.
 BOOLEAN_TEXTS = ("True", "False", "TRUE", "FALSE", "true", "false")
 TRUE_TEXTS = ("True", "TRUE", "true")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import files as file_ops, ml
-from ..session import new_output_path, output_root, path_exists
+from ..session import new_output_path, output_root, path_exists, written
 from ..sources import ingest
 from ..sources.tables import load, table_path
 from .uploads import stored_files
@@ -91,5 +91,4 @@ def recommend_actions_all_files(spark: SparkSession, data_dir: str) -> DataFrame
     feats = feats.withColumns({"missing_ratio": F.coalesce("missing_ratio", F.lit(0.0)),
                                "unique_ratio": F.coalesce("unique_ratio", F.lit(0.0))})
     out = ml.predict(model, feats).select("file_id", "column_no", "column_name", "predicted")
-    out.write.parquet(new_output_path(spark, "recommendations/files"))
-    return out
+    return written(out, new_output_path(spark, "recommendations/files"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, files as file_ops
-from ..session import materialize, new_output_path
+from ..session import materialize, new_output_path, written
 from ..sources import ingest
 from ..sources.lines import BLOCK_LINES
 from ..sources.tables import load
@@ -50,9 +50,7 @@ def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose cell count differs from the header's, also written to a
     quarantine table."""
     files = stored_files(spark, data_dir)
-    bad = catalog.malformed_records(files)
-    bad.write.parquet(new_output_path(spark, "quarantine/malformed_records"))
-    return bad
+    return written(catalog.malformed_records(files), new_output_path(spark, "quarantine/malformed_records"))
 
 
 def profile_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +58,7 @@ def profile_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted file, also written as a table keyed by file."""
     files = stored_files(spark, data_dir)
     prof = file_ops.profile_files(files, _manifest(spark, data_dir, files))
-    prof.write.parquet(new_output_path(spark, "profiles/files"))
-    return prof
+    return written(prof, new_output_path(spark, "profiles/files"))
 
 
 def file_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +83,7 @@ def suggest_cleaning_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cleaning plan for every accepted file, also written keyed by file."""
     files = stored_files(spark, data_dir)
     plans = file_ops.suggest_plans(files, _manifest(spark, data_dir, files))
-    plans.write.parquet(new_output_path(spark, "plans/files"))
-    return plans
+    return written(plans, new_output_path(spark, "plans/files"))
 
 
 def refresh_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +93,7 @@ def refresh_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     files = stored_files(spark, data_dir)
     uploads = load(spark, data_dir, "uploads")
     merged = catalog.merge_counts(uploads, _manifest(spark, data_dir, files))
-    path = new_output_path(spark, "catalog/uploads_counts")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    return written(merged, new_output_path(spark, "catalog/uploads_counts"))
 
 
 def ingest_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +118,7 @@ def validate_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load(spark, data_dir, "edit_requests")
     man = _manifest(spark, data_dir, files)
     checked = catalog.validate_edit_requests(requests, man, files, materialize(ingest.infer_types(files.cells), "types"))
+    checked = materialize(checked, "checked_requests")
     (requests.dropDuplicates(["request_id"])
              .join(checked.where(~F.col("valid")).select("request_id", "reason"), "request_id")
              .write.parquet(new_output_path(spark, "quarantine/edit_requests")))

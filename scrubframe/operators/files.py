@@ -197,7 +197,7 @@ def suggest_plans(files: StoredFiles, manifest: DataFrame, types: DataFrame | No
                        F.lit("remove_duplicates").alias("action"), "affected", F.lit(2).alias("_rule")))
 
     nums = typed.where(F.col("num").isNotNull() & numeric)
-    q = exact_quantiles(nums, KEY, "num", [0.25, 0.75], max_group_size=largest)
+    q = exact_quantiles(nums, KEY, "num", [0.25, 0.75])
     iqr = F.col("q1") - F.col("q0")
     fences = q.select(*KEY, (F.col("q0") - F.lit(k) * iqr).alias("lo"), (F.col("q1") + F.lit(k) * iqr).alias("hi"))
     outl = (nums.join(fences, KEY)
@@ -221,8 +221,10 @@ def content_fingerprints(files: StoredFiles, manifest: DataFrame) -> DataFrame:
     of every record with its number.  Sums combine in any order, so the hot
     file's records are hashed and summed by many tasks."""
     recs = _records_as_arrays(files, manifest)
-    h1 = F.xxhash64(F.col("record_no"), F.col("vals"))
-    h2 = F.xxhash64(F.col("vals"), F.col("record_no"), F.lit("second"))
+    # Hashes skip nulls in an array, so a missing cell needs a text of its own.
+    vals = F.transform("vals", lambda v: F.coalesce(F.concat(F.lit("="), v), F.lit("")))
+    h1 = F.xxhash64(F.col("record_no"), vals)
+    h2 = F.xxhash64(vals, F.col("record_no"), F.lit("second"))
     # Decimal sums do not overflow (a 30-digit sum holds 10^11 hashes).
     dec = "decimal(20,0)"
     sums = recs.groupBy("file_id").agg(F.sum(h1.cast(dec)).alias("_s1"), F.sum(h2.cast(dec)).alias("_s2"))

@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import c, check_column, data_columns, fresh_name
-from ..functions.ranks import exact_quantiles, with_position
+from ..functions.ranks import exact_quantiles, running_totals, with_position
 from ..functions.values import is_missing, is_numeric_type, without_nan
 
 PAGE_SIZE = 50
-# Pages that start deeper than this are cut by order-key range rather than by
-# a top-k sort, which would keep this many rows per task.
-TOP_K_LIMIT = 10_000
 
 
 def remove_nulls(df: DataFrame, column: str) -> DataFrame:
@@ -37,7 +34,7 @@ def fences_of(df: DataFrame, column: str, k: float = 1.5, max_rows: int | None =
     if not is_numeric_type(df.schema[column].dataType):
         raise ValueError(f"column {column!r} is not numeric")
     vals = without_nan(df.select(c(column).cast("double").alias("v")))
-    q = exact_quantiles(vals, [], "v", [0.25, 0.75], max_group_size=max_rows).agg(
+    q = exact_quantiles(vals, [], "v", [0.25, 0.75]).agg(
         F.max("q0").alias("q1"), F.max("q1").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),
@@ -140,14 +137,17 @@ def page(df: DataFrame, page_param, order_by: str = "_row", size: int = PAGE_SIZ
     page_no, num_pages = resolve_page(page_param, n, size)
     start = (page_no - 1) * size
     clean = without_nan(df)
-    if start <= TOP_K_LIMIT:
-        rows = clean.orderBy(c(order_by)).offset(start).limit(size)
-    else:
-        # Deep page: rank the order column only, then cut the rows by key range.
-        keys = with_position(df.select(c(order_by).alias("_k")), ["_k"], name="_p")
-        bounds = (keys.where((F.col("_p") >= start) & (F.col("_p") < start + size))
-                      .agg(F.min("_k").alias("lo"), F.max("_k").alias("hi")).first())
-        rows = clean.where(c(order_by).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    # The keys that the page's positions fall on, and the rows before them.
+    totals = running_totals(clean.select(c(order_by).alias("_k")), [], "_k")
+    held = (totals.where((F.col("before") < start + size) & (F.col("before") + F.col("n") > start))
+                  .agg(F.min("_k").alias("lo"), F.max("_k").alias("hi"), F.min("before").alias("before"),
+                       F.count_if(F.col("_k").isNull()).alias("nulls")).first())
+    within = F.lit(False) if held["lo"] is None else c(order_by).between(F.lit(held["lo"]), F.lit(held["hi"]))
+    if held["nulls"]:
+        within = c(order_by).isNull() | within
+    # Rows that share a key are told apart by their content.
+    order = [c(order_by), *[F.hash(c(x)) for x in df.columns if x != order_by]]
+    rows = clean.where(within).orderBy(*order).offset(start - (held["before"] or 0)).limit(size)
     # At most ``size`` rows reach this window.
     w = Window.orderBy(c(order_by))
     return rows.select(

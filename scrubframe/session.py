@@ -43,13 +43,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
+    # The configured folder itself: Spark's own checkpoint path ends in a
+    # folder that is new in every session.
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        return conf
     d = sc.getCheckpointDir()
     if d:
         return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="scrubframe-ckpt-")
@@ -99,6 +100,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
+def written(df, path: str):
+    """Write ``df`` to the new folder ``path`` and return the table read back,
+    so that a job's result is computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table under the shared checkpoint folder
     and return the table read back.
@@ -109,5 +117,4 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/scrubframe-tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return written(df, path)

@@ -111,7 +111,9 @@ def typed_key(value: Column, data_type: Column) -> Column:
     value, booleans case-insensitively, strings exactly."""
     num = value.try_cast("double")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
-             .when(data_type.isin("bigint", "double"), (num + F.lit(0.0)).cast("string"))
+             # Doubles would merge neighbouring large integers.
+             .when(data_type == "bigint", value.try_cast("long").cast("string"))
+             .when(data_type == "double", (num + F.lit(0.0)).cast("string"))
              .when(data_type == "boolean", value.isin(*TRUE_TEXTS).cast("string"))
              .otherwise(value))
 

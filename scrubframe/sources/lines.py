@@ -116,6 +116,8 @@ def ends_open(text: Column, delim: Column, candidates=DELIMITERS) -> Column:
 
 
 def raw_cells(text: Column, delim: Column, candidates=DELIMITERS) -> Column:
+    # An unclosed quote runs to the end; closed there, it is a cell like others.
+    text = F.when(ends_open(text, delim, candidates), F.concat(text, F.lit('"'))).otherwise(text)
     return _by_delimiter(delim, lambda d: F.regexp_extract_all(text, F.lit(cell_pattern(d)), 1), candidates)
 
 

@@ -46,7 +46,8 @@ def ingest_deduplicated(spark: SparkSession, source: str, keys: list[str], sink:
         # Seen keys grow with the data; RocksDB keeps them off the JVM heap.
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    # A file counts however old it is when it arrives.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, source):
