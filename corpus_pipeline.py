@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scrubframe.llm import contamination, jobs, quality, secrets, similar, tokens
@@ -20,7 +19,7 @@ LEAST_QUALITY = 0.3
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without labels all stay."""
     model = quality.train(docs, load(spark, data_dir, "labels"), F.lit(True))
     return quality.score(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
@@ -37,13 +36,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Documents without an id stay.
+    """
     found = contamination.find_passages(docs, load(spark, data_dir, "benchmark"))
     return docs.join(found.filter("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark, and count the characters anew."""
+    """Replace secrets in the texts by a mark, and count the characters anew.
+
+    Null texts stay null.
+    """
     found = secrets.scan_versions(docs, new_output_path(spark, "secret-ledger")).filter(F.size("findings") > 0).select("doc_id", "findings")
     return secrets.redact(docs, found.dropDuplicates(["doc_id"])).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
