@@ -7,6 +7,8 @@ as in common desktop tools.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +64,33 @@ def parse_number(col: Column) -> Column:
     return F.when(col.rlike(NUMBER_PATTERN), col.try_cast("double"))
 
 
+# Digits that each part of a datetime format takes.
+DATETIME_PARTS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}",
+                  "HH": "[0-9]{2}", "mm": "[0-9]{2}", "ss": "[0-5][0-9]"}
+
+
+def parse_datetime(col: Column, fmt: str) -> Column:
+    """Text to ``timestamp_ntz`` when all of it matches ``fmt`` as a valid date
+    or time, else null.
+
+    The session's time zone plays no part.  ``fmt`` is made of the parts in
+    :data:`DATETIME_PARTS` and other characters that are no letters.
+    """
+    pieces = re.findall(r"([A-Za-z])(\1*)|([^A-Za-z]+)", fmt)
+    parts = [a + b for a, b, _ in pieces if a]
+    if not {"yyyy"} <= set(parts) <= set(DATETIME_PARTS):
+        raise ValueError(f"unsupported datetime format: {fmt!r}")
+    pattern = "\\A" + "".join(f"({DATETIME_PARTS[a + b]})" if a else re.escape(text) for a, b, text in pieces) + "\\z"
+
+    def part(letter: str, default: int) -> Column:
+        at = next((i for i, p in enumerate(parts, 1) if p[0] == letter), None)
+        return F.lit(default) if at is None else F.regexp_extract(col, pattern, at).try_cast("int")
+
+    # No calendar has a year 0.
+    return F.when(col.rlike(pattern) & ~col.rlike(pattern.replace("([0-9]{4})", "0000")), F.try_make_timestamp_ntz(
+        part("y", 1), part("M", 1), part("d", 1), part("H", 0), part("m", 0), part("s", 0)))
+
+
 def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.apply import apply_plan as run_plan, clean_until_stable as repeat_until_stable
+from ..plans.apply import Applied, Step, apply_plan as run_plan, clean_until_stable as repeat_until_stable
 from ..plans.suggest import suggest_cleaning as suggest
-from ..session import new_output_path, output_root
+from ..session import materialize, new_output_path, output_root
 from ..sources import writers
 from .specimens import ORDER, specimens
 
@@ -22,15 +22,40 @@ def _applied(spark: SparkSession, data_dir: str):
     return run_plan(df, suggest(df, ORDER), ORDER)
 
 
-def apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the suggested plan; write the cleaned version and the audit."""
-    applied = _applied(spark, data_dir)
+def _saved(spark: SparkSession, applied: Applied) -> DataFrame:
+    """The cleaned table, after writing it as a new version with its audit."""
     root = output_root(spark)
     version = new_output_path(spark, "versions/specimens")
-    writers.write_version(applied.table, version, ",", ORDER, record_path=f"{root}/versions/_records")
+    table = materialize(applied.table, "cleaned_specimens")
+    writers.write_version(table, version, ",", ORDER, record_path=f"{root}/versions/_records")
     applied.audit_frame(spark).withColumn("version", F.lit(version)) \
         .write.mode("append").parquet(f"{root}/audit/plan_history")
-    return applied.table
+    return table
+
+
+def apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the suggested plan; write the cleaned version and the audit."""
+    return _saved(spark, _applied(spark, data_dir))
+
+
+#: A user's plan that mixes column edits, fills and row removals.
+MIXED_PLAN = [
+    Step(1, "convert_numeric", "weight_g"),
+    Step(2, "fill_median", "weight_g"),
+    Step(3, "replace_values", "habitat", old="Meadow", new="meadow"),
+    Step(4, "fill_mode", "habitat"),
+    Step(5, "remove_nulls", "leaf_length"),
+    Step(6, "remove_outliers", "weight_g"),
+    Step(7, "dedup_by_column", "sample_code"),
+    Step(8, "delete_row", None, position=0),
+    Step(9, "rename_column", "weight_g", new="weight"),
+    Step(10, "drop_column", "notes"),
+]
+
+
+def apply_mixed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply :data:`MIXED_PLAN`; write the cleaned version and the audit."""
+    return _saved(spark, run_plan(specimens(spark, data_dir), MIXED_PLAN, ORDER))
 
 
 def audit_plan(spark: SparkSession, data_dir: str) -> DataFrame:

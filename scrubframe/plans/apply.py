@@ -18,20 +18,29 @@ from pyspark.sql import functions as F
 
 from ..functions.names import c, check_column
 from ..functions.values import is_fractional_type, is_missing, is_numeric_type, nan_to_null, without_nan
-from ..operators import impute, rows
+from ..operators import columns, impute, rows
 from ..session import materialize
 from .suggest import suggest_cleaning
 
 AUDIT_SCHEMA = ("step int, action string, column_name string, rows_before bigint, rows_after bigint, "
                 "cells_changed bigint, fill_number double, fill_text string")
 FILL_ACTIONS = ("fill_mean", "fill_median", "fill_mode")
+ROW_ACTIONS = ("remove_nulls", "remove_duplicates", "remove_outliers", "dedup_by_column", "delete_row")
+COLUMN_ACTIONS = ("rename_column", "drop_column", "convert_numeric", "convert_datetime", "replace_values")
 
 
 @dataclass
 class Step:
+    """One step of a plan.  ``old`` and ``new`` are the texts of
+    replace_values, ``new`` the name given by rename_column, and ``position``
+    the 0-based row that delete_row drops."""
+
     step: int
     action: str
     column_name: str | None
+    old: str | None = None
+    new: str | None = None
+    position: int | None = None
 
 
 @dataclass
@@ -117,7 +126,7 @@ def _apply_fills(df: DataFrame, run: list[Step], stats: dict) -> DataFrame:
 
 
 def _check(df: DataFrame, s: Step, order_by: str | None) -> None:
-    if s.action == "remove_duplicates":
+    if s.action in ("remove_duplicates", "delete_row"):
         return
     if s.column_name is None:
         raise ValueError(f"step {s.step}: {s.action} needs a column")
@@ -126,15 +135,35 @@ def _check(df: DataFrame, s: Step, order_by: str | None) -> None:
         raise ValueError(f"step {s.step}: column {s.column_name!r} is not numeric")
 
 
+def _edit_column(df: DataFrame, s: Step, order_by: str) -> tuple[DataFrame, int]:
+    """The table after a column edit, and its count: cells replaced, or cells
+    that a conversion could not read."""
+    if s.action == "rename_column":
+        return columns.rename_column(df, s.column_name, s.new), 0
+    if s.action == "drop_column":
+        return columns.drop_column(df, s.column_name, order_by), 0
+    if s.action == "replace_values":
+        out, report = columns.replace_values(df, s.column_name, s.old, s.new)
+        return out, report.first()["replaced"]
+    if s.action == "convert_numeric":
+        out, report = columns.convert_numeric(df, s.column_name)
+    else:
+        out, report = columns.convert_datetime(df, s.column_name, order_by=order_by)
+    return out, report.first()["failures"]
+
+
 def apply_plan(df: DataFrame, plan: DataFrame | list[Step], order_by: str = "_row", k: float = 1.5) -> Applied:
     """Run ``plan`` on ``df`` step by step.
 
-    Supported actions: fill_mean, fill_median, fill_mode, remove_nulls,
-    remove_duplicates (whole rows, first in ``order_by`` order) and
-    remove_outliers (fences from the current table, missing values kept).
-    An unknown action is an error; an empty plan returns the input.
+    Supported are the actions in :data:`FILL_ACTIONS`, :data:`ROW_ACTIONS` and
+    :data:`COLUMN_ACTIONS`.  Duplicates keep their first row in ``order_by``
+    order; outlier fences come from the current table.  An unknown action is an
+    error before any step runs; an empty plan returns the input.
     """
     steps = plan_steps(plan) if isinstance(plan, DataFrame) else list(plan)
+    for s in steps:
+        if s.action not in FILL_ACTIONS + ROW_ACTIONS + COLUMN_ACTIONS:
+            raise ValueError(f"step {s.step}: unknown action {s.action!r}")
     cur = without_nan(df)
     audit: list[tuple] = []
     n_rows = None
@@ -160,16 +189,23 @@ def apply_plan(df: DataFrame, plan: DataFrame | list[Step], order_by: str = "_ro
             i += len(run)
             continue
         before = cur.count() if n_rows is None else n_rows
+        if s.action in COLUMN_ACTIONS:
+            cur, changed = _edit_column(cur, s, order_by)
+            n_rows = before
+            audit.append((s.step, s.action, s.column_name, before, before, changed, None, None))
+            i += 1
+            continue
         if s.action == "remove_nulls":
             cur = rows.remove_nulls(cur, s.column_name)
         elif s.action == "remove_duplicates":
-            cur = rows.dedup_rows(cur, order_by)
-            cur = materialize(cur, "plan_dedup")
-        elif s.action == "remove_outliers":
+            cur = materialize(rows.dedup_rows(cur, order_by), "plan_dedup")
+        elif s.action == "dedup_by_column":
+            cur = materialize(rows.dedup_by_column(cur, s.column_name, order_by), "plan_dedup")
+        elif s.action == "delete_row":
+            cur = rows.delete_row(cur, s.position, order_by)
+        else:
             f = rows.fences_of(cur, s.column_name, k, max_rows=before).first()
             cur = rows.filter_fences(cur, s.column_name, f["lower_fence"], f["upper_fence"])
-        else:
-            raise ValueError(f"step {s.step}: unknown action {s.action!r}")
         n_rows = cur.count()
         audit.append((s.step, s.action, s.column_name, before, n_rows, 0, None, None))
         i += 1
