@@ -43,6 +43,12 @@ def train_action_encoded_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.training_output(model, _labels(spark, data_dir), with_index=True)
 
 
+def compare_action_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of each action model on five folds of the labelled columns."""
+    return ml.cross_validate(_labels(spark, data_dir), {
+        "train_action_tree": "tree", "train_action_forest": "forest", "train_action_encoded_tree": "encoded_tree"})
+
+
 def _model_path(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(table_path(data_dir, "column_labels").encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark).rstrip('/')}/models/recommender-{tag}"

@@ -241,3 +241,43 @@ def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted uploads whose content repeats an earlier upload's."""
     files = stored_files(spark, data_dir)
     return file_ops.duplicate_uploads(files, _manifest(spark, data_dir, files))
+
+
+def suggest_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling for values that differ only in case or outer spaces."""
+    files = stored_files(spark, data_dir)
+    return file_ops.spelling_merges(files, _manifest(spark, data_dir, files))
+
+
+def merge_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine original uploads with equal headers into one table per layout;
+    returns the layouts' columns.  Cleaned versions would repeat records."""
+    files = stored_files(spark, data_dir)
+    originals = load(spark, data_dir, "uploads").where(F.col("parent_file_id").isNull())
+    wanted = _manifest(spark, data_dir, files).join(originals.select("file_id"), "file_id", "left_semi")
+    layouts = materialize(file_ops.file_layouts(files, wanted), "layouts")
+    path = new_output_path(spark, "layouts")
+    file_ops.write_layouts(files, layouts, file_ops.layout_columns(files, layouts), path)
+    return spark.read.parquet(f"{path}/columns")
+
+
+def profile_version_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rows, missing cells and duplicates change along each chain of
+    cleaned versions."""
+    files = stored_files(spark, data_dir)
+    profiles = materialize(file_ops.profile_files(files, _manifest(spark, data_dir, files)), "file_profiles")
+    return catalog.version_chain_profile(load(spark, data_dir, "uploads"), profiles)
+
+
+def erase_inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all tables anew without inactive accounts and what belongs to them;
+    returns how many rows of each table went and stayed.  The tables read are
+    left as they are: whoever owns them swaps the new ones in."""
+    names = ("accounts", "uploads", "csv_lines", "operations", "edit_requests", "file_views")
+    tables = {name: load(spark, data_dir, name) for name in names}
+    path = new_output_path(spark, "without_inactive_accounts")
+    report = []
+    for name, rows in catalog.without_inactive_accounts(tables).items():
+        kept = written(rows, f"{path}/{name}").count()
+        report.append((name, tables[name].count() - kept, kept))
+    return spark.createDataFrame(report, "table_name string, rows_removed long, rows_kept long")

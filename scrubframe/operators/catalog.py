@@ -20,7 +20,7 @@ NUMERIC_ACTIONS = ("fill_mean", "fill_median", "remove_outliers")
 def malformed_records(files: StoredFiles) -> DataFrame:
     """Data records whose cell count, before padding or cutting, differs
     from the header's: ``(file_id, record_no, n_cells, n_columns)``."""
-    recs = L.data_records(files.parsed).join(files.headers.select("file_id", "n_columns"), "file_id")
+    recs = L.with_file_facts(L.data_records(files.parsed), files.headers.select("file_id", "n_columns"))
     return (recs.select("file_id", "record_no", F.size("cells").cast("int").alias("n_cells"), "n_columns")
                 .where(F.col("n_cells") != F.col("n_columns")))
 
@@ -243,3 +243,39 @@ def operation_history(uploads: DataFrame, operations: DataFrame) -> DataFrame:
                                F.lower("operation_type").alias("operation"), "details",
                                F.col("logged_at").cast("timestamp_ntz").alias("logged_at")))
     return logs.unionByName(audit)
+
+
+def version_chain_profile(uploads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profile of every file in a chain of cleaned versions, and its
+    difference from the chain's original upload.
+
+    Only originals with at least one version count.  Differences are null where
+    the original has no profile.
+    """
+    measures = {"n_rows": "rows_change", "null_cells": "null_cells_change", "duplicate_records": "duplicates_change"}
+    line = file_lineage(uploads).where(F.col("root_file_id").isNotNull())
+    roots = line.where(F.col("depth") > 0).select("root_file_id").distinct()
+    root = profiles.select(F.col("file_id").alias("root_file_id"), *[F.col(m).alias(f"_{m}") for m in measures])
+    return (profiles.join(line, "file_id").join(roots, "root_file_id", "left_semi").join(root, "root_file_id", "left")
+                    .select("root_file_id", "file_id", F.col("depth").cast("int").alias("depth"), *measures,
+                            *[(F.col(m) - F.col(f"_{m}")).alias(name) for m, name in measures.items()]))
+
+
+def without_inactive_accounts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of each table that stay when inactive accounts are erased.
+
+    ``tables`` holds accounts, uploads, csv_lines, operations, edit_requests and
+    file_views.  With an account go its files, everything stored about them, and
+    its own requests and views.  Versions that others made of its files stay.
+    """
+    accounts = tables["accounts"].where(~F.col("is_active")).select("account_id").distinct()
+    files = tables["uploads"].join(accounts, "account_id", "left_semi").select("file_id").distinct()
+    gone = {"accounts": [accounts], "uploads": [accounts], "csv_lines": [files], "operations": [files],
+            "edit_requests": [accounts, files], "file_views": [accounts, files]}
+    kept = {}
+    for name, keys in gone.items():
+        rows = tables[name]
+        for k in keys:
+            rows = rows.join(k, k.columns, "left_anti").select(*tables[name].columns)
+        kept[name] = rows
+    return kept

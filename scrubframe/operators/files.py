@@ -29,7 +29,7 @@ def _column_types(files: StoredFiles, types: DataFrame | None) -> DataFrame:
 def _records_as_arrays(files: StoredFiles, manifest: DataFrame) -> DataFrame:
     """``(file_id, record_no, vals)`` with each record padded or cut to the
     header width and missing tokens as null."""
-    recs = L.data_records(files.parsed).join(manifest.select("file_id", "n_columns"), "file_id")
+    recs = L.with_file_facts(L.data_records(files.parsed), manifest.select("file_id", "n_columns"))
     idx = F.sequence(F.lit(0), F.col("n_columns") - 1)
     vals = F.transform(idx, lambda i: L.missing_to_null_cell(F.get(F.col("cells"), i)))
     return recs.where(F.col("n_columns") > 0).select("file_id", "record_no", vals.alias("vals"))
@@ -41,7 +41,7 @@ def typed_record_keys(files: StoredFiles, manifest: DataFrame, types: DataFrame)
     arrays = _records_as_arrays(files, manifest)
     per_file = (types.groupBy("file_id")
                      .agg(F.array_sort(F.collect_list(F.struct("column_no", "data_type"))).alias("_t")))
-    j = arrays.join(per_file, "file_id", "left")
+    j = L.with_file_facts(arrays, per_file)
     keys = F.transform("vals", lambda v, i: typed_key(v, F.coalesce(F.get(F.col("_t"), i)["data_type"],
                                                                       F.lit("double"))))
     return j.select("file_id", "record_no", keys.alias("_rec"))
@@ -247,3 +247,78 @@ def duplicate_uploads(files: StoredFiles, manifest: DataFrame) -> DataFrame:
     groups = fp.groupBy(*key).agg(F.min("file_id").alias("original_file_id"),
                                   F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return fp.join(groups, key).select("file_id", "original_file_id", F.col("copies").cast("long"))
+
+
+#: Characters that do not tell two spellings apart at the ends of a value.
+OUTER_SPACE = " \t\r\n"
+
+
+def spelling_merges(files: StoredFiles, manifest: DataFrame, types: DataFrame | None = None) -> DataFrame:
+    """Values of text columns that differ from a more frequent one only in case
+    or outer spaces: ``(file_id, column_no, old_value, new_value, n)``.
+
+    ``new_value`` is the most frequent spelling, the smallest on ties, and ``n``
+    the number of cells that hold ``old_value``.  Cells are counted per value
+    before values are compared, so a frequent value is one row by then.
+    """
+    text = _column_types(files, types).where(F.col("data_type") == "string").select(*KEY)
+    counts = (_accepted_cells(files, manifest).where(F.col("value").isNotNull())
+              .groupBy(*KEY, F.col("value").alias("old_value")).agg(F.count(F.lit(1)).alias("n"))
+              .join(text, KEY, "left_semi")
+              .withColumn("_same", F.lower(F.btrim("old_value", F.lit(OUTER_SPACE)))))
+    counts = materialize(counts, "spellings")
+    best = (counts.groupBy(*KEY, "_same")
+                  .agg(F.min(F.struct((-F.col("n")).alias("n"), F.col("old_value").alias("v")))["v"].alias("new_value"),
+                       F.count(F.lit(1)).alias("_texts"))
+                  .where(F.col("_texts") > 1))
+    return (counts.join(best, [*KEY, "_same"]).where(F.col("old_value") != F.col("new_value"))
+                  .select(*KEY, "old_value", "new_value", "n"))
+
+
+def file_layouts(files: StoredFiles, file_ids: DataFrame) -> DataFrame:
+    """``(file_id, layout_id)``: files whose header cells are equal share the
+    smallest file id among them."""
+    hdr = files.headers.join(file_ids.select("file_id"), "file_id", "left_semi").select("file_id", "header")
+    first = hdr.groupBy("header").agg(F.min("file_id").alias("layout_id"))
+    return hdr.join(first, "header").select("file_id", "layout_id")
+
+
+def layout_columns(files: StoredFiles, layouts: DataFrame) -> DataFrame:
+    """Every column of every layout, typed and counted over all its files:
+    ``(layout_id, column_no, column_name, data_type, n_files, n_rows,
+    null_count)``.  Columns without a value are doubles."""
+    sizes = (layouts.join(files.record_counts(), "file_id", "left").groupBy("layout_id")
+                    .agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")))
+    cols = (files.headers.join(sizes, F.col("file_id") == F.col("layout_id"))
+                 .select("layout_id", "n_files", "n_rows", F.posexplode("header").alias("column_no", "column_name")))
+    cells = L.with_file_facts(files.cells, layouts).drop("file_id").withColumnRenamed("layout_id", "file_id")
+    types = infer_types(cells).select(F.col("file_id").alias("layout_id"), "column_no", "data_type", "n_values")
+    return (cols.join(types, ["layout_id", "column_no"], "left")
+                .select("layout_id", F.col("column_no").cast("int").alias("column_no"), "column_name",
+                        F.coalesce("data_type", F.lit("double")).alias("data_type"), "n_files", "n_rows",
+                        (F.col("n_rows") - F.coalesce("n_values", F.lit(0))).alias("null_count")))
+
+
+def write_layouts(files: StoredFiles, layouts: DataFrame, columns: DataFrame, path: str) -> None:
+    """Write the records of all layouts to ``path``, a partition per layout, and
+    their columns beside them; :func:`layout_table` opens one.  One job serves
+    any number of layouts."""
+    columns.write.parquet(f"{path}/columns")
+    widths = files.headers.select("file_id", "n_columns").join(layouts, "file_id")
+    recs = L.with_file_facts(_records_as_arrays(files, widths), layouts)
+    recs.select("layout_id", "file_id", "record_no", "vals").write.partitionBy("layout_id").parquet(f"{path}/records")
+
+
+def layout_table(spark, path: str, layout_id: int) -> DataFrame:
+    """The typed table of one layout: ``_file_id``, ``_record_no`` and a column
+    per header cell.  Repeated and empty names get their column number."""
+    cols = (spark.read.parquet(f"{path}/columns").where(F.col("layout_id") == layout_id).orderBy("column_no").collect())
+    recs = spark.read.parquet(f"{path}/records").where(F.col("layout_id") == layout_id)
+    taken, out = {"_file_id", "_record_no"}, []
+    for col in cols:
+        name = col["column_name"]
+        while not name or name.lower() in taken:
+            name = f"{name}_{col['column_no']}"
+        taken.add(name.lower())
+        out.append(F.get("vals", F.lit(col["column_no"])).try_cast(col["data_type"]).alias(name))
+    return recs.select(F.col("file_id").alias("_file_id"), F.col("record_no").alias("_record_no"), *out)

@@ -152,7 +152,7 @@ def _compose_state(start: Column, last_const: Column, nots_before: Column) -> Co
 
 def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES,
             candidates=DELIMITERS, cached: list | None = None) -> DataFrame:
-    """Records of every file: ``(file_id, ordinal, start_line, text)``.
+    """Records of every file: ``(file_id, ordinal, start_line, text, delimiter)``.
 
     ``ordinal`` numbers the non-empty records of a file from 0 in file order
     (0 is the header).  Empty records are left out.  ``lines`` may hold
@@ -163,10 +163,12 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
     persisted frame is appended to it for the caller to release once the
     records are materialised.
     """
-    blk = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long")
-    base = (distinct_lines(lines.select("file_id", "line_no", "line"))
-            .join(delimiters, "file_id")
-            .select("file_id", "line_no", blk.alias("blk"), "delimiter",
+    blk = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long").alias("blk")
+    # Joined on the block too, so that no task gets all lines of a large file.
+    per_block = lines.select("file_id", blk).distinct().join(delimiters, "file_id")
+    base = (distinct_lines(lines.select("file_id", "line_no", "line")).select("*", blk)
+            .join(per_block, ["file_id", "blk"])
+            .select("file_id", "line_no", "blk", "delimiter",
                     clean_line(F.col("line"), F.col("line_no")).alias("text")))
     o0 = ends_open(F.col("text"), F.col("delimiter"), candidates)
     o1 = F.when(~F.col("text").contains('"'), F.lit(True)).otherwise(
@@ -231,27 +233,28 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
     lined = scan.join(pre, ["file_id", "blk"])
     S = F.col("S")
     lined = lined.select(
-        "file_id", "line_no", "text",
+        "file_id", "line_no", "text", "delimiter",
         F.when(S, F.col("sb")).otherwise(F.col("sa")).alias("s"),
         F.when(S, F.col("eb")).otherwise(F.col("ea")).alias("e"),
         (F.col("C") + F.when(S, F.col("cb")).otherwise(F.col("ca"))).alias("ordinal"),
         F.coalesce(F.when(S, F.col("lb")).otherwise(F.col("la")), F.col("L")).alias("start_line"))
 
     single = (lined.where(~F.col("s") & ~F.col("e") & (F.col("text") != ""))
-                   .select("file_id", "ordinal", F.col("line_no").alias("start_line"), "text"))
+                   .select("file_id", "ordinal", F.col("line_no").alias("start_line"), "text", "delimiter"))
     multi = (lined.where(F.col("s") | F.col("e"))
                   .groupBy("file_id", "start_line")
                   .agg(F.max(F.when(F.col("line_no") == F.col("start_line"), F.col("ordinal"))).alias("ordinal"),
-                       F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+                       F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
+                       F.first("delimiter").alias("delimiter"))
                   .select("file_id", "ordinal", "start_line",
-                          F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text")))
+                          F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"), "delimiter"))
     return single.unionByName(multi)
 
 
 def parsed_records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES,
                    candidates=DELIMITERS, cached: list | None = None) -> DataFrame:
     """Records with their raw cells: ``(file_id, ordinal, start_line, cells)``."""
-    recs = records(lines, delimiters, block_lines, candidates, cached).join(delimiters, "file_id")
+    recs = records(lines, delimiters, block_lines, candidates, cached)
     return recs.select("file_id", "ordinal", "start_line",
                        split_cells(F.col("text"), F.col("delimiter"), candidates).alias("cells"))
 
@@ -270,6 +273,15 @@ def data_records(parsed: DataFrame) -> DataFrame:
                           "start_line", "cells"))
 
 
+def with_file_facts(recs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join data records, in any form with ``record_no``, to a table with one
+    row per file.  The join is on blocks of records, so that a large file is
+    spread over many tasks."""
+    blk = F.floor(F.col("record_no") / F.lit(BLOCK_LINES)).alias("_blk")
+    per_block = recs.select("file_id", blk).distinct().join(facts, "file_id")
+    return recs.select("*", blk).join(per_block, ["file_id", "_blk"]).drop("_blk")
+
+
 def missing_to_null_cell(v: Column) -> Column:
     return F.when(~v.isin(*MISSING_TOKENS), v)
 
@@ -282,7 +294,7 @@ def cells(parsed: DataFrame) -> DataFrame:
     become null.
     """
     hdr = headers(parsed)
-    recs = data_records(parsed).join(hdr, "file_id")
+    recs = with_file_facts(data_records(parsed), hdr)
     idx = F.sequence(F.lit(0), F.col("n_columns") - 1)
     zipped = F.transform(idx, lambda i: F.struct(
         i.cast("int").alias("column_no"),
