@@ -9,7 +9,7 @@ that holds a tenth of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranks import exact_quantiles
@@ -129,35 +129,25 @@ def column_features(files: StoredFiles, manifest: DataFrame, types: DataFrame |
          .cast("double").alias("std_dev"))
 
 
-# Below this estimated cardinality a distinct count is made exact: a single
-# sketch collision is a large relative error for a handful of values, while
-# counting them exactly costs at most this many rows per group and task.
-EXACT_BELOW = 1000
+# Each distinct-value sketch has 2 to this many registers: a standard error
+# below 1 %, and near-exact counts of a few thousand values or fewer.
+SKETCH_BITS = 14
 
 
-def refine_small_estimates(values: DataFrame, keys: list[str], estimates: DataFrame,
-                           limit: int = EXACT_BELOW) -> DataFrame:
-    """Replace ``distinct_estimate`` by the exact distinct count of
-    ``value`` for groups estimated at no more than ``limit`` values."""
-    small = estimates.where(F.col("distinct_estimate") <= limit).select(*keys)
-    exact = (values.where(F.col("value").isNotNull()).join(small, keys, "left_semi")
-                   .select(*keys, "value").distinct()
-                   .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_exact")))
-    return (estimates.join(exact, keys, "left")
-                     .withColumn("distinct_estimate", F.coalesce("_exact", "distinct_estimate"))
-                     .drop("_exact"))
+def distinct_estimate(value: Column) -> Column:
+    """Aggregate: an estimate of the distinct non-null values, in one pass."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))).cast("double").alias("distinct_estimate")
 
 
-def approx_profiles(files: StoredFiles, manifest: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per accepted file and column: exact missing count and a HyperLogLog
-    estimate of distinct non-null values (exact text comparison), made
-    exact for small cardinalities."""
-    cells = _accepted_cells(files, manifest)
-    agg = cells.groupBy(*KEY).agg(
-        F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
-        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
-    agg = refine_small_estimates(cells, KEY, agg)
-    cols = _file_columns(files, manifest, _column_types(files, None)).select(*KEY)
+def approx_profiles(files: StoredFiles, manifest: DataFrame) -> DataFrame:
+    """Per accepted file and column: exact missing count and an estimate of
+    the distinct non-null values (exact text comparison)."""
+    agg = _accepted_cells(files, manifest).groupBy(*KEY).agg(
+        F.count_if(F.col("value").isNull()).cast("long").alias("null_count"), distinct_estimate(F.col("value")))
+    # Columns of files without records have no cells.
+    cols = (files.headers.join(manifest.select("file_id"), "file_id", "left_semi")
+                 .select("file_id", F.posexplode("header").alias("column_no", "_name"))
+                 .select("file_id", F.col("column_no").cast("int").alias("column_no")))
     return (cols.join(agg, KEY, "left")
                 .select(*KEY, F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
                         F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")))
