@@ -45,3 +45,23 @@ def test_only_numeric_columns_read(spark, sf_small):
 def test_header_scan_reads_line_zero_only(spark, sf_small):
     plan = _plan(U.detect_delimiters(spark, sf_small))
     assert "EqualTo(line_no,0)" in plan
+
+
+def test_lines_and_cells_are_not_dealt_by_file_alone(spark, sf_small):
+    import re
+
+    from scrubframe.sources.ingest import StoredFiles
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = spark.read.parquet(os.path.join(sf_small, "csv_lines.parquet"))
+        lazy, stored = StoredFiles.from_lines(raw, materialize=False), StoredFiles.from_lines(raw)
+        plans = [_plan(lazy.parsed), _plan(stored.cells)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for plan in plans:
+        dealt = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", plan)
+        assert dealt
+        for columns, keys in dealt:
+            if re.fullmatch(r"file_id#\w+", keys):
+                assert not re.search(r"\b(line|text|record_no)#", columns)
