@@ -18,10 +18,16 @@ from scrubframe.sources.tables import load
 LEAST_QUALITY = 0.3
 
 
+def _row():
+    """A key of each row's id and text, for tables where ids are missing or repeat."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; without labels all stay."""
     model = quality.train(docs, load(spark, data_dir, "labels"), F.lit(True))
-    return quality.score(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    return quality.score(whole, model).filter(F.col("score") >= LEAST_QUALITY).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,12 +42,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item.
-
-    Documents without an id stay.
-    """
-    found = contamination.find_passages(docs, load(spark, data_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold ten consecutive words of a benchmark item."""
+    found = contamination.find_passages(docs.select(_row().alias("row"), "text"), load(spark, data_dir, "benchmark"), key="row")
+    hit = found.filter("n_hit > 0").select(F.col("row").alias("hit_row")).distinct()
+    return docs.join(hit, F.xxhash64(docs["doc_id"], docs["text"]) == hit["hit_row"], "left_anti")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +53,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Null texts stay null.
     """
-    found = secrets.scan_versions(docs, new_output_path(spark, "secret-ledger")).filter(F.size("findings") > 0).select("doc_id", "findings")
-    return secrets.redact(docs, found.dropDuplicates(["doc_id"])).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), _row().alias("row"), "text")
+    found = secrets.scan_versions(whole, new_output_path(spark, "secret-ledger"), key="row").filter(F.size("findings") > 0)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return (secrets.redact(whole, found.dropDuplicates(["row"]), key="row")
+            .select(*[new.get(c, F.col(f"doc.`{c}`")) for c in docs.columns]))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

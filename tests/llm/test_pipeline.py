@@ -12,8 +12,12 @@ import corpus_pipeline
 def folder(spark, odd_docs, tmp_path_factory):
     """Tables made up for this test."""
     path = str(tmp_path_factory.mktemp("corpus"))
-    docs = odd_docs.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
-    leak = spark.createDataFrame([(50, "before it " + " ".join(f"item{i}" for i in range(12)), "en", "s", 1)], docs.schema)
+    docs = odd_docs.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"),
+                           F.lit(0.5).alias("score"), F.lit("own").alias("findings"))   # names that stages use themselves
+    passage = " ".join(f"item{i}" for i in range(12))
+    leak = spark.createDataFrame([(i, text, "en", "s", 1, 0.5, "own") for i, text in [
+        (50, "before it " + passage), (None, "no id but " + passage), (None, "no id but password=correcthorse9"),
+        (51, "one text with secret: abcdefgh12"), (51, "another text of the same id")]], docs.schema)
     docs.unionByName(leak).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(1, " ".join(f"item{i}" for i in range(12))), (2, None)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     spark.createDataFrame([(7, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
@@ -28,12 +32,15 @@ def test_stages_drop_what_they_should(spark, folder):
         assert out.columns == docs.columns
         docs = corpus_pipeline.materialize(out, "stage")
         kept[name] = {r.doc_id for r in docs.select("doc_id").collect()}
-    everything = {*range(1, 17), 50, None}
+    everything = {*range(1, 17), 50, 51, None}
     assert kept["quality"] == everything
     assert kept["near_duplicates"] == everything - {5, 8, 9, 10}
     assert kept["benchmark_passages"] == kept["secrets"] == everything - {5, 8, 9, 10, 50}
     text = {r.doc_id: r for r in docs.collect()}
     assert "hunter2" not in text[11].text and text[11].n_chars == len(text[11].text) and text[1].text is None
+    texts = [r.text or "" for r in docs.collect()]
+    assert "no id but [removed]" in texts and "another text of the same id" in texts and not any("item3" in t or "abcdefgh12" in t for t in texts)
+    assert {(r.score, r.findings) for r in docs.collect()} == {(0.5, "own")}
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == docs.count() and tokens.filter("doc_id = 2").first().n_tokens == 0
 
