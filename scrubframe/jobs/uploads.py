@@ -7,13 +7,16 @@ profile, type and plan them together.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, files as file_ops
+from ..plans.files import auto_clean, reclean, save_versions
 from ..session import materialize, new_output_path, written
 from ..sources import ingest
-from ..sources.lines import BLOCK_LINES
+from ..sources.lines import BLOCK_LINES, cells
 from ..sources.tables import load
 
 
@@ -195,25 +198,28 @@ SELECT DISTINCT file_id, 'audit', op_id::BIGINT, lower(operation_type), details,
 
 
 def auto_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest and apply a cleaning plan for every accepted file; write the
-    cleaned cells, catalog entries for the new versions and the audit.
-    Returns the new catalog entries."""
-    import datetime
-
-    from ..plans.files import auto_clean, version_entries
+    """Suggest and apply a cleaning plan for every accepted file; save each
+    cleaned version, its catalog entry and the audit.  Returns the new entries,
+    which :func:`scrubframe.plans.files.open_versions` opens."""
     files = stored_files(spark, data_dir)
-    uploads = load(spark, data_dir, "uploads")
-    result = auto_clean(files, _manifest(spark, data_dir, files))
-    stamp = datetime.datetime.now(datetime.timezone.utc).isoformat()
-    entries = version_entries(uploads, result["counts"], result["audit"], stamp)
+    manifest = materialize(_manifest(spark, data_dir, files), "manifest")
+    result = auto_clean(files, manifest)
     run = new_output_path(spark, "auto_clean")
-    entries.write.parquet(f"{run}/catalog")
-    mapping = spark.read.parquet(f"{run}/catalog").select(F.col("file_id").alias("version_id"),
-                                                          F.col("parent_file_id").alias("file_id"))
-    (result["cells"].join(mapping, "file_id").drop("file_id").withColumnRenamed("version_id", "file_id")
-                    .write.parquet(f"{run}/cells"))
     result["audit"].write.parquet(f"{run}/audit")
-    return spark.read.parquet(f"{run}/catalog")
+    result["audit"] = spark.read.parquet(f"{run}/audit")
+    return save_versions(load(spark, data_dir, "uploads"), files, manifest, result, run, _now())
+
+
+def _now() -> str:
+    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+
+
+def reclean_saved_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every accepted file, then open the saved versions, profile them
+    and clean them again; returns what the second round met and left."""
+    versions = auto_clean_files(spark, data_dir)
+    catalog = load(spark, data_dir, "uploads").unionByName(versions)
+    return reclean(catalog, versions, new_output_path(spark, "auto_clean"), _now())
 
 
 def replay_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +234,7 @@ def replay_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = catalog.validate_edit_requests(requests, man, files, types)
     valid = requests.join(checked.where(F.col("valid")).select("request_id"), "request_id", "left_semi")
     largest = man.agg(F.max("n_rows")).first()[0] or 0
-    accepted = files.cells.join(man.select("file_id"), "file_id", "left_semi")
+    accepted = cells(files.parsed, man)
     result = replay(accepted, types, valid, largest)
     run = new_output_path(spark, "replay")
     result["cells"].write.parquet(f"{run}/cells")

@@ -52,7 +52,7 @@ def ingest_files(uploads: DataFrame, files: StoredFiles, out_dir: str) -> DataFr
     outcomes = upload_outcomes(uploads, files.delimiters)
     man = build_manifest(uploads, files)
     accepted = outcomes.where(F.col("accepted")).select("file_id")
-    cells = files.cells.join(accepted, "file_id", "left_semi")
+    cells = L.cells(files.parsed, accepted)
     types = infer_types(files.cells).join(accepted, "file_id", "left_semi")
     cells.sortWithinPartitions("file_id", "record_no", "column_no").write.parquet(f"{out_dir}/cells")
     types.write.parquet(f"{out_dir}/column_types")

@@ -63,14 +63,14 @@ def profile_files(files: StoredFiles, manifest: DataFrame) -> DataFrame:
 
 
 def _accepted_cells(files: StoredFiles, manifest: DataFrame) -> DataFrame:
-    return files.cells.join(manifest.select("file_id"), "file_id", "left_semi")
+    return L.cells(files.parsed, manifest)
 
 
 def column_profiles(files: StoredFiles, manifest: DataFrame, types: DataFrame | None = None) -> DataFrame:
     """Per accepted file and column: inferred type, missing and distinct
     counts, and min, max and mean for numeric columns."""
     types = _column_types(files, types)
-    typed = typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi")
+    typed = typed_cells(files, types, manifest)
     agg = typed.groupBy(*KEY).agg(
         F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
         F.min("num").alias("min_value"), F.max("num").alias("max_value"), F.avg("num").alias("mean_value"))
@@ -104,7 +104,7 @@ def column_features(files: StoredFiles, manifest: DataFrame, types: DataFrame |
     deviation of numeric values, 0 when fewer than two or not numeric.
     """
     types = _column_types(files, types)
-    typed = typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi")
+    typed = typed_cells(files, types, manifest)
     agg = typed.groupBy(*KEY).agg(
         F.count_if(F.col("value").isNull()).alias("_missing"),
         F.stddev_samp("num").alias("_std"))
@@ -165,8 +165,7 @@ def suggest_plans(files: StoredFiles, manifest: DataFrame, types: DataFrame | No
     """
     types = _column_types(files, types)
     # Typed cells feed the fill, numeric and outlier branches: written once.
-    typed = materialize(typed_cells(files, types).join(manifest.select("file_id"), "file_id", "left_semi"),
-                        "typed_cells")
+    typed = materialize(typed_cells(files, types, manifest), "typed_cells")
     cols = _file_columns(files, manifest, types)
     numeric = F.col("data_type").isin("bigint", "double")
     # No file has more values in a column than records.

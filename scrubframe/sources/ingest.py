@@ -62,6 +62,14 @@ class StoredFiles:
                 frame.unpersist()
         return cls(lines, delims, parsed, L.headers(parsed), L.cells(parsed))
 
+    @classmethod
+    def from_records(cls, records: DataFrame) -> "StoredFiles":
+        """Files kept as parsed records: ``(file_id, record_no, cells, delimiter)``,
+        the header as record -1."""
+        parsed = records.select("file_id", (F.col("record_no") + 1).alias("ordinal"), (F.col("record_no") + 1).alias("start_line"), "cells")
+        delims = records.where(F.col("record_no") == -1).select("file_id", "delimiter")
+        return cls(records, delims, parsed, L.headers(parsed), L.cells(parsed))
+
     def record_counts(self) -> DataFrame:
         """``(file_id, n_rows)`` data records per file (header excluded)."""
         return (self.parsed.groupBy("file_id")
@@ -118,12 +126,12 @@ def typed_key(value: Column, data_type: Column) -> Column:
              .otherwise(value))
 
 
-def typed_cells(files: StoredFiles, types: DataFrame | None = None) -> DataFrame:
+def typed_cells(files: StoredFiles, types: DataFrame | None = None, accepted: DataFrame | None = None) -> DataFrame:
     """Cells with their column's inferred type, a numeric value for numeric
-    columns, and a typed comparison key."""
+    columns, and a typed comparison key; of ``accepted`` files only, if given."""
     types = infer_types(files.cells) if types is None else types
-    j = files.cells.join(types.select("file_id", "column_no", "data_type"), ["file_id", "column_no"])
     numeric = F.col("data_type").isin("bigint", "double")
-    return j.select("file_id", "record_no", "column_no", "column_name", "value", "data_type",
-                    F.when(numeric, F.col("value").try_cast("double")).alias("num"),
-                    typed_key(F.col("value"), F.col("data_type")).alias("key"))
+    return L.cells(files.parsed, accepted, types).select(
+        "file_id", "record_no", "column_no", "column_name", "value", "data_type",
+        F.when(numeric, F.col("value").try_cast("double")).alias("num"),
+        typed_key(F.col("value"), F.col("data_type")).alias("key"))

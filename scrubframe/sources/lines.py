@@ -286,19 +286,25 @@ def missing_to_null_cell(v: Column) -> Column:
     return F.when(~v.isin(*MISSING_TOKENS), v)
 
 
-def cells(parsed: DataFrame) -> DataFrame:
+def cells(parsed: DataFrame, accepted: DataFrame | None = None, types: DataFrame | None = None) -> DataFrame:
     """One row per data record and header column:
     ``(file_id, record_no, column_no, column_name, value)``.
 
     Missing cells are null, extra cells are dropped, and missing-value tokens
-    become null.
+    become null.  ``accepted`` keeps its files only, and ``types`` adds each
+    column's ``data_type``; both meet whole records by blocks, so that no join
+    brings all cells of a large file or column together.
     """
-    hdr = headers(parsed)
-    recs = with_file_facts(data_records(parsed), hdr)
+    facts = headers(parsed).where(F.col("n_columns") > 0)
+    if accepted is not None:
+        facts = facts.join(accepted.select("file_id"), "file_id", "left_semi")
+    if types is not None:
+        per_file = types.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("column_no", "data_type"))).alias("_types"))
+        facts = facts.join(per_file, "file_id")
     idx = F.sequence(F.lit(0), F.col("n_columns") - 1)
     zipped = F.transform(idx, lambda i: F.struct(
         i.cast("int").alias("column_no"),
         F.element_at(F.col("header"), i + 1).alias("column_name"),
-        missing_to_null_cell(F.get(F.col("cells"), i)).alias("value")))
-    return (recs.where(F.col("n_columns") > 0)
-                .select("file_id", "record_no", F.inline(zipped)))
+        missing_to_null_cell(F.get(F.col("cells"), i)).alias("value"),
+        *([F.get(F.col("_types"), i)["data_type"].alias("data_type")] if types is not None else [])))
+    return with_file_facts(data_records(parsed), facts).select("file_id", "record_no", F.inline(zipped))

@@ -11,7 +11,8 @@ import pytest
 from scrubframe.jobs import uploads as U
 from scrubframe.operators import files as F_ops, ml
 from scrubframe.operators.catalog import without_inactive_accounts
-from scrubframe.session import output_root
+from scrubframe.plans.files import open_versions, reclean
+from scrubframe.session import new_output_path, output_root
 
 import brute_force as B
 
@@ -100,6 +101,33 @@ UNION ALL SELECT 'file_views', count_if(account_id IN (FROM a) OR file_id IN (FR
 """
 
 
+def test_saved_versions_open_and_clean_again(spark, folder, stored, monkeypatch):
+    rows, uploads, manifest = stored
+    entries = U.auto_clean_files(spark, folder)
+    assert entries.columns == spark.read.parquet(f"{folder}/uploads.parquet").columns
+    catalog = {r.file_id: r for r in entries.collect()}
+    assert {r.parent_file_id for r in catalog.values()} == set(manifest) and not set(catalog) & {r.file_id for r in uploads}
+    assert all(r.stored_name and r.uploaded_at and r.size_bytes > 0 and r.view_count == 0 for r in catalog.values())
+    saved = {}
+    for r in sorted(open_versions(entries).parsed.collect(), key=lambda r: r.ordinal):
+        cells = [v if v is not None else "" for v in r.cells]
+        _, head, data = saved.setdefault(r.file_id, (",", [], []))
+        (data.append if r.ordinal else head.extend)(cells)
+    assert {f: len(data) for f, (_, _, data) in saved.items()} == {f: r.rows_count for f, r in catalog.items()}
+    monkeypatch.setattr(B, "parse_files", lambda files: files)
+    want = {f: [len(saved[f][2]), 0, 0, 0, after] for f, (after, _) in B.auto_clean(saved, set(saved)).items()}
+    for f, _, _, _, action, n in B.file_plans(saved, set(saved)):
+        want[f][1] += n if action.startswith("fill") else 0
+        want[f][2] += n if action == "remove_duplicates" else 0
+        want[f][3] += 1
+    path = new_output_path(spark, "auto_clean")
+    known = spark.read.parquet(f"{folder}/uploads.parquet").unionByName(entries)
+    got = reclean(known, entries, path, "2025-01-01T00:00:00").collect()
+    children = spark.read.parquet(f"{path}/catalog").select("file_id", "parent_file_id").collect()
+    assert {r.parent_file_id for r in children} == {f for f, w in want.items() if w[3]} and min(r.file_id for r in children) > max(catalog)
+    assert {tuple(r) for r in got} == {(catalog[f].parent_file_id, *w) for f, w in want.items()} and len(got) == len(want)
+
+
 def test_erasing_inactive_accounts(spark, folder):
     con = duckdb.connect()
     for t in TABLES:
