@@ -34,6 +34,8 @@ from scrubframe.session import materialize
 _FILTER = 1 << 23
 #: Percent of a set that linked documents must share among their kept shingles.
 SHARED = 5
+#: Places over which the rows of one window are spread.
+PLACES = 16
 
 
 def document_sets(piece: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
@@ -157,17 +159,22 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     width = 1.001 - percent / 100
     window = F.floor(F.col("distance") / width)
-    outer = cells.filter("NOT near").withColumn("window", window)
+    # A window may hold a large share of all rows, so its rows meet facts about
+    # it in several places: each place has a copy of the facts.
+    key = ["pivot", "window", "place"]
+    place = F.pmod(F.xxhash64("node"), F.lit(PLACES)).cast("int").alias("place")
+    copied = lambda facts: facts.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    outer = cells.filter("NOT near").withColumn("window", window).select("*", place)
     # Enough parts that a task compares some hundred thousand shingles.
     busy = outer.groupBy("pivot", "window").agg(F.ceil(F.sum("size") / 300_000).alias("outer_parts"))
-    inner = (cells.filter("pivot != node").withColumn("window", F.explode(F.array(window - 1, window, window + 1)))
-             .join(busy.select("pivot", "window"), ["pivot", "window"]))
-    parts = busy.join(inner.groupBy("pivot", "window").agg(F.ceil(F.sum("size") / 300_000).alias("inner_parts")), ["pivot", "window"])
+    inner = (cells.filter("pivot != node").withColumn("window", F.explode(F.array(window - 1, window, window + 1))).select("*", place)
+             .join(copied(busy.select("pivot", "window")), key))
+    parts = copied(busy.join(inner.groupBy("pivot", "window").agg(F.ceil(F.sum("size") / 300_000).alias("inner_parts")), ["pivot", "window"]))
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    dealt = (outer.join(parts, ["pivot", "window"]).withColumn("i", part("outer_parts")).withColumn("j", every("inner_parts")).withColumn("outer", F.lit(True))
+    dealt = (outer.join(parts, key).withColumn("i", part("outer_parts")).withColumn("j", every("inner_parts")).withColumn("outer", F.lit(True))
              .select("pivot", "window", "i", "j", "node", "distance", "near", "outer")
-             .unionByName(inner.join(parts, ["pivot", "window"]).withColumn("i", every("outer_parts")).withColumn("j", part("inner_parts"))
+             .unionByName(inner.join(parts, key).withColumn("i", every("outer_parts")).withColumn("j", part("inner_parts"))
                           .withColumn("outer", F.lit(False)).select("pivot", "window", "i", "j", "node", "distance", "near", "outer")))
     far = dealt.join(own, "node").groupBy("pivot", "window", "i", "j").applyInPandas(_join_window(percent), "a long, b long")
     return near.union(far).distinct()
