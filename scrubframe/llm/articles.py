@@ -19,7 +19,7 @@ RAW = "script|style|noscript|textarea|title|template|iframe|xmp|noembed|noframes
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b(?:"[^"]*"|'[^']*'|[^>"'])*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.I | re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,11 +27,18 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
                    "h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that never belong to an article.
 ASIDE = frozenset("nav header footer aside form button select option input label svg canvas object audio video dialog menu head".split())
-#: Words in an element's class, id or role that tell the same.
+#: Words that tell the same where a whole class, id or role is made of them.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu "
                         "breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies consent notice gdpr popup modal overlay "
                         "comment comments disqus discussion replies reply respond share sharing social related recommended newsletter "
                         "subscribe subscription signup login pagination pager widget toolbar search contentinfo complementary".split())
+#: Words that may stand beside those without changing what a name tells.
+FILLERS = frozenset("site page top bottom left right inner outer primary secondary global list lists item items link links bar box block area section "
+                    "container wrapper wrap form post posts article articles story stories content thread icons buttons".split())
+#: Of those, the ones that sections of an article have as titles, from which ids are made.
+TITLES = frozenset("advertising sponsor sponsored promotion navigation menu notice banner comment discussion reply replies share sharing social related "
+                   "recommended newsletter subscription search".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What an open element of the first kind is closed by.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: An open element is not closed from inside these.
@@ -43,7 +50,8 @@ _START = {"article": 25.0, "main": 15.0, "section": 5.0, "div": 5.0, "blockquote
 class Element:
     tag: str
     up: Element | None
-    aside: bool = False
+    aside: bool = False   # left out, with everything inside
+    home: bool = False    # an article or main element, or inside one
     link: bool = False
     inside: list = field(default_factory=list)   # elements and strings in page order
     points: float = 0.0
@@ -51,12 +59,22 @@ class Element:
     linked: int = 0
 
 
-def _is_aside(tag: str, more: str) -> bool:
+def _is_aside(tag: str, more: str, home: bool) -> bool:
+    """Whether an element's tag or names say that it is no part of an article;
+    ``home`` if it stands inside an article or main element."""
     if tag in ASIDE:
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in more:
+        return not (home and tag == "header")   # there it holds the title
+    if tag in ("html", "body", "article", "main") or tag in HEADINGS or "=" not in more:
         return False
-    return any(p.lower() in ASIDE_NAMES for m in _NAMES.finditer(more) for p in _PART.findall(m[1]))
+    for kind, names in _NAMES.findall(more):
+        for name in names.strip("\"'").split():
+            parts = {p.lower() for p in _PART.findall(name) if not p.isdigit()}
+            told = parts & ASIDE_NAMES
+            if home and (told == {"header"} or kind.lower() == "id" and len(parts) == 1 and parts <= TITLES):
+                continue
+            if told and parts <= ASIDE_NAMES | FILLERS:
+                return True
+    return False
 
 
 def parse(page: str) -> Element:
@@ -84,7 +102,7 @@ def parse(page: str) -> Element:
                     seek = seek.up
                 if seek and seek.tag == kind:
                     here = seek.up
-        new = Element(tag, here, here.aside or _is_aside(tag, m["more"]), here.link or tag == "a")
+        new = Element(tag, here, _is_aside(tag, m["more"], here.home), here.home or tag in ("article", "main"), here.link or tag == "a")
         here.inside.append(new)
         if tag not in VOID and not m["more"].endswith("/"):
             here = new
@@ -95,9 +113,10 @@ def parse(page: str) -> Element:
     return root
 
 
-def blocks(top: Element) -> list[tuple[Element, str, int]]:
-    """The blocks of text under an element, without asides: the element that
-    holds each, its text with single spaces, and how much of it is in links."""
+def blocks(top: Element, asides: bool = False) -> list[tuple[Element, str, int]]:
+    """The blocks of text under an element, without asides unless asked for: the
+    element that holds each, its text with single spaces, and how much of it is
+    in links."""
     out: list[tuple[Element, str, int]] = []
     words: list[str] = []
     linked, holder = 0, top
@@ -117,7 +136,7 @@ def blocks(top: Element) -> list[tuple[Element, str, int]]:
             if isinstance(x, str):
                 words.append(x)
                 linked += len(x) if element.link else 0
-            elif not x.aside:
+            elif asides or not x.aside:
                 if x.tag in BLOCKS:
                     close()
                     holder = x
@@ -134,15 +153,70 @@ def blocks(top: Element) -> list[tuple[Element, str, int]]:
     return out
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.2
+
+
+def spare_asides(root: Element) -> None:
+    """Take back the mark of asides that hold what the page is about.
+
+    Those are the ones around every main element, around every article if the
+    page has no main element, and around most points of the page's paragraphs.
+    Comments can outweigh the article they are on, so articles that stand
+    outside, or other paragraphs in a main element, keep them aside.
+    """
+    every, at = [root], 0
+    while at < len(every):
+        every += [x for x in every[at].inside if isinstance(x, Element)]
+        at += 1
+    if not any(e.aside for e in every):
+        return
+
+    def cut() -> set[int]:
+        out: set[int] = set()
+        for e in every:   # parents come before their children
+            if e.aside or e.up and id(e.up) in out:
+                out.add(id(e))
+        return out
+
+    within = cut()
+    mains, stories = ([e for e in every if e.tag == tag] for tag in ("main", "article"))
+    if any(id(e) not in within for e in stories):
+        return
+    wanted = mains or stories
+    if wanted and all(id(e) in within for e in wanted):
+        for e in wanted:
+            while e:
+                e.aside, e = False, e.up
+        within = cut()
+        if any(id(e) not in within for e in stories):
+            return
+    points: dict[int, float] = {}
+    prose = False   # in a main element and not aside
+    for holder, text, linked in blocks(root, asides=True):
+        if len(text) >= 25 and linked < len(text) / 2:
+            points[id(holder)] = points.get(id(holder), 0.0) + _points(text)
+            prose = prose or holder.home and id(holder) not in within
+    if prose:
+        return
+    for e in reversed(every):
+        if e.up:
+            points[id(e.up)] = points.get(id(e.up), 0.0) + points.get(id(e), 0.0)
+    for e in every:
+        if e.aside and points.get(id(e), 0.0) > points[id(root)] / 2:
+            e.aside = False
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; empty for a page without text."""
     if not page:
         return ""
     root = parse(page)
+    spare_asides(root)
     found = blocks(root)
     scored: dict[int, Element] = {}
     for holder, text, linked in found:
-        points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.2
+        points = _points(text)
         near = holder.up if holder.tag in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote") and holder.up else holder
         share, up = 1.0, near
         while up:
