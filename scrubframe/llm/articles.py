@@ -2,7 +2,9 @@
 
 Every paragraph passes points for its length and commas to the elements around
 it, and an element's points are discounted by the share of its text that is in
-links.  The best element and siblings that read like it are the article.
+links.  The best element shows where the article is: the article is all of the
+element around it that the page marks as such, or that adds few links, and
+siblings that read like it.
 """
 
 from __future__ import annotations
@@ -207,6 +209,36 @@ def spare_asides(root: Element) -> None:
             e.aside = False
 
 
+def _count_articles(top: Element) -> int:
+    """The article elements under ``top`` that are neither aside nor in another."""
+    n, todo = 0, [top]
+    while todo:
+        for x in todo.pop().inside:
+            if isinstance(x, Element) and not x.aside:
+                if x.tag == "article":
+                    n += 1
+                else:
+                    todo.append(x)
+    return n
+
+
+def whole_article(best: Element) -> Element:
+    """The element that holds all of the article of which ``best`` is a part.
+
+    That is the outermost article element around it, or the main element if
+    there is no other article in it; without either, the highest element that
+    adds little linked text.
+    """
+    around = [best]
+    while around[-1].up:
+        around.append(around[-1].up)
+    article, main = ([e for e in around if e.tag == tag][-1:] for tag in ("article", "main"))
+    if article or main:
+        return main[0] if main and (not article or _count_articles(main[0]) == 1) else article[0]
+    most = best.linked + 0.1 * best.length
+    return [e for e in around if e.linked <= most][-1]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; empty for a page without text."""
     if not page:
@@ -232,7 +264,7 @@ def main_text(page: str | None) -> str:
     if not scored:
         return ""
     value = lambda e: e.points * (1 - e.linked / max(1, e.length))
-    best = max(scored.values(), key=value)
+    best = whole_article(max(scored.values(), key=value))
     kept = {id(best)}
     for x in best.up.inside if best.up else []:
         if isinstance(x, Element) and id(x) in scored and x is not best and value(x) >= max(10.0, 0.2 * value(best)):
