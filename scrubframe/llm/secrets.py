@@ -50,14 +50,24 @@ class Rule:
                 yield m.span()
 
 
+#: What may stand between the lines of a key: white space, also as written in a
+#: string, and the marks of quotes, comments and joined strings.
+_GAP = r"""(?:[\s"'>#*,+|]|\\[rnt])"""
+#: A private key through its END line.  Where that is missing, through the lines
+#: of its base64 text, with any header lines before them and a short last one.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:(?s:(?!-----BEGIN ).)*?-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_GAP}*+[A-Za-z][A-Za-z-]*+:\x20[^\n\\]*+)*+(?:{_GAP}++[A-Za-z0-9+/]{{32,}}+={{0,2}})++"
+    rf"(?:{_GAP}++[A-Za-z0-9+/]++(?:=|(?=[\x20\t\r\"']*(?:[\n\\]|\Z)))=?)?|)")
+
 #: The order of the kinds is the order of spans that start together.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", 2, 8, True),
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("login_url", r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("login_url", r"://[^\s/:@]+:[^\s/:@]{3,}@"),
 )
 
 
