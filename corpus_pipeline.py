@@ -31,14 +31,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near-equal texts.
+    """Keep one row, that of the smallest id, of each group of near-equal texts.
 
     Shingles have five words and link from a similarity of 0.8.  Documents
-    without words, or without an id, stay.
+    without words stay.  Rows are told apart by their place in ``docs``, which
+    has to be a written table, as ids may be missing or repeat.
     """
-    groups = similar.similar_groups(docs, k=5, percent=80)
-    copies = groups.filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    number = F.monotonically_increasing_id()
+    groups = materialize(similar.similar_groups(docs.select(number.alias("doc_id"), "text"), k=5, percent=80)
+                         .select(F.col("doc_id").alias("number"), "component_id"), "corpus-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))
+    kept = (groups.join(docs.select(number.alias("number"), "doc_id"), "number")
+            .groupBy("component_id").agg(first.alias("first")).select("first.number"))
+    copies = groups.join(kept, "number", "left_anti").select("number")
+    return docs.select(number.alias("number"), F.struct("*").alias("doc")).join(copies, "number", "left_anti").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -45,6 +45,15 @@ def test_stages_drop_what_they_should(spark, folder):
     assert tokens.count() == docs.count() and tokens.filter("doc_id = 2").first().n_tokens == 0
 
 
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    """Repeated rows, copies without an id, and an id that two texts share."""
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(3, text), (2, text), (2, text), (None, text), (None, other), (None, other), (3, "a text of its own that shares its id"), (4, None), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    got = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(f"{tmp_path}/documents"), "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(2, text), (None, other), rows[6], (4, None), (4, None)]))
+
+
 def test_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
