@@ -48,9 +48,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = contamination.find_passages(docs.select(_row().alias("row"), "text"), load(spark, data_dir, "benchmark"), key="row")
-    hit = found.filter("n_hit > 0").select(F.col("row").alias("hit_row")).distinct()
+    """Drop documents that hold ten consecutive words of a benchmark item, or of
+    which an item of fewer words makes up more than half."""
+    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    # An item's id may repeat with another text.
+    items = load(spark, data_dir, "benchmark").filter("item_id IS NOT NULL").select(F.xxhash64("item_id", "text").alias("item_id"), "text")
+    short = items.select("item_id", words.alias("n_item")).filter("n_item < 10").distinct()
+    found = contamination.find_passages(docs.select(_row().alias("row"), "text"), items, key="row")
+    hit = (found.filter("n_hit > 0").select("row", "n_words", F.explode("items").alias("item_id")).join(F.broadcast(short), "item_id", "left")
+           .filter("n_item IS NULL OR 2 * n_item > n_words").select(F.col("row").alias("hit_row")).distinct())
     return docs.join(hit, F.xxhash64(docs["doc_id"], docs["text"]) == hit["hit_row"], "left_anti")
 
 

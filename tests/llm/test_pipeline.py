@@ -54,6 +54,15 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(2, text), (None, other), rows[6], (4, None), (4, None)]))
 
 
+def test_short_items_drop_only_what_they_make_up(spark, tmp_path):
+    """Items and texts are made up for this test."""
+    long = " ".join(f"item{i}" for i in range(12))
+    spark.createDataFrame([(1, "The"), (2, "new york"), (2, long)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "the whole of the text is clean"), (2, "In New York!"), (3, "the"), (4, "a day in new york"), (5, f"the {long}"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()} == {1, 4, 6}
+
+
 def test_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
