@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scrubframe.llm import articles, compression, contamination, licenses, neighbours, quality, secrets, shards, similar, tokens
+from scrubframe.llm import (articles, compression, contamination, copies, licenses, neighbours, phrases, quality, resampling, secrets,
+                            shards, similar, tokens)
 from scrubframe.session import new_output_path
 from scrubframe.sources.tables import load
 
@@ -102,3 +103,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of their bytes."""
     return tokens.token_digests(load(spark, data_dir, "documents"), rank_file())
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with exactly equal texts, of which the largest id stays."""
+    return copies.find_copies(load(spark, data_dir, "documents"), largest=True)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.mine_phrases(load(spark, data_dir, "documents"))

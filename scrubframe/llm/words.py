@@ -131,3 +131,11 @@ def run_fits(words: Words, k: int) -> np.ndarray:
 def hashes_of(text: str, separators: bytes) -> np.ndarray:
     """The word hashes of one text."""
     return word_hashes(split_words(pa.array([text]), separators))
+
+
+def word_strings(words: Words) -> pa.Array:
+    """Each word as a string."""
+    length = words.end - words.start
+    offsets = np.concatenate(([0], np.cumsum(length)))
+    at = np.arange(offsets[-1]) + np.repeat(words.start - offsets[:-1], length)
+    return pa.Array.from_buffers(pa.large_string(), len(words), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[at])])

@@ -94,3 +94,49 @@ def groups(docs, k=4, percent=85):
     for i, (doc, _) in enumerate(docs):
         least[find(i)].append(doc)
     return [(doc, len(sets[i]), min((x for x in least[find(i)] if x is not None), default=None)) for i, (doc, _) in enumerate(docs)]
+
+
+def equal_texts(rows):
+    """(id, id that stays, group size, digest) of (id, text) rows, the largest id staying."""
+    groups = defaultdict(list)
+    for i, text in rows:
+        groups[text or ""].append(i)
+    return [(i, max((x for x in groups[text or ""] if x is not None), default=None), len(groups[text or ""]), sha(text or "")) for i, text in rows]
+
+
+def resampled(docs, target, percent=10, least=20, buckets=10_000):
+    count = lambda texts: Counter(zlib.crc32(w.encode()) % buckets for t in texts for w in ALNUM.findall(lower(t)))
+    s, t = count(x for _, x in docs), count(target)
+    whole, wanted = float(s.total() + buckets), float(t.total() + buckets)
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * whole / ((s[b] + 1) * wanted)))
+    rows = []
+    for i, text in docs:
+        own = count([text])
+        h = int(sha(f"2024:{'' if i is None else i}")[:8], 16)
+        weight = sum(gain(b) * n for b, n in own.items())
+        rows.append((i, own.total(), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))))
+    able = sorted((r for r in rows if r[1] >= least), key=lambda r: (-r[3], r[0] is not None, r[0] or 0))
+    rank = {id(r): k for k, r in enumerate(able[:len(able) * percent // 100], 1)}
+    return [(*r, rank.get(id(r))) for r in rows]
+
+
+def collocations(rows, least, longest=5, most=2000):
+    """The strongest phrases of (lang, text) rows, counted one by one."""
+    f, n = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            n[lang] += len(words)
+            f[lang].update(tuple(words[i:i + k]) for k in range(1, longest + 1) for i in range(len(words) - k + 1))
+    out = []
+    for lang, counts in f.items():
+        found = {p: a for p, a in counts.items() if a >= least and len(p) > 1}
+        covered = {q[i:i + k] for q, b in found.items() for k in range(2, len(q)) for i in range(len(q) - k + 1) if b >= found[q[i:i + k]]}
+        scored = []
+        for p, a in found.items():
+            if p not in covered:
+                score, k = min((1000 * a * n[lang] // (counts[p[:k]] * counts[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), counts[p[:k]], counts[p[k:]]))
+        out += [(lang, i, p.decode(), -a, l, r, n[lang], -s) for i, (s, a, p, l, r) in enumerate(sorted(scored)[:most], 1)]
+    return out
