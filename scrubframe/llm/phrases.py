@@ -25,7 +25,7 @@ from scrubframe.session import materialize
 #: No phrase goes on across one of these.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Bytes of text in a shard; one longer text is a shard of its own.
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 12_000_000
 
 
 @dataclass
@@ -125,7 +125,7 @@ def _found(shard, ids: np.ndarray, words: pa.StructArray, places: np.ndarray, le
 
 
 def _count(batches: Iterator[pa.RecordBatch], shortest: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Count phrases made of ``common`` words and, where given, common ``pairs``."""
+    """Count each shard's phrases that hold only ``common`` words and, where given, only common ``pairs``."""
     for batch in batches:
         for row in range(len(batch)):
             ids = np.frombuffer(batch["ids"][row].as_buffer(), np.int32)

@@ -135,7 +135,9 @@ def hashes_of(text: str, separators: bytes) -> np.ndarray:
 
 def word_strings(words: Words) -> pa.Array:
     """Each word as a string."""
-    length = words.end - words.start
-    offsets = np.concatenate(([0], np.cumsum(length)))
-    at = np.arange(offsets[-1]) + np.repeat(words.start - offsets[:-1], length)
-    return pa.Array.from_buffers(pa.large_string(), len(words), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[at])])
+    offsets = np.concatenate(([0], np.cumsum(words.end - words.start)))
+    step = np.zeros(len(words.data) + 1, np.int8)
+    step[words.start] += 1
+    step[words.end] -= 1
+    inside = np.cumsum(step[:-1], dtype=np.int8).view(bool)
+    return pa.Array.from_buffers(pa.large_string(), len(words), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[inside])])
