@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from scrubframe.llm.words import pieces, split_words, word_strings
+from scrubframe.llm.words import mix, pieces, split_words, word_strings
 from scrubframe.session import materialize
 
 #: No phrase goes on across one of these.
@@ -114,36 +114,55 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard()
 
 
-def _found(shard, ids: np.ndarray, words: pa.StructArray, places: np.ndarray, length: int, counts: np.ndarray) -> pa.RecordBatch:
-    """Phrases of ``length`` words at ``places``, with their language and count."""
-    lang, word = words.field("lang"), words.field("word")
-    first = ids[places] - 1
-    phrase = pc.binary_join_element_wise(*[word.take(pa.array(ids[places + d] - 1)) for d in range(length)], " ")
-    pair = (ids[places].astype(np.int64) << 32) + ids[places + 1]
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(places), shard)), pa.array(pair), lang.take(pa.array(first)), phrase, pa.array(counts)],
-                                      ["shard", "pair", "lang", "phrase", "n"])
+def _one_separator(ids: np.ndarray) -> np.ndarray:
+    """``ids`` with one separator between pieces, one before and one after them."""
+    ids = np.concatenate((np.zeros(1, np.int32), ids, np.zeros(1, np.int32)))
+    return ids[np.append(True, (ids[1:] > 0) | (ids[:-1] > 0))]
 
 
-def _count(batches: Iterator[pa.RecordBatch], shortest: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Count each shard's phrases that hold only ``common`` words and, where given, only common ``pairs``."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list]]:
+    """Each shard's number, its word numbers and its other columns, which are lists."""
     for batch in batches:
         for row in range(len(batch)):
-            ids = np.frombuffer(batch["ids"][row].as_buffer(), np.int32)
-            words = batch["words"][row].values
-            common = np.zeros(len(words) + 1, bool)
-            common[batch["common"][row].values.to_numpy()] = True
-            ids = np.where(common[ids], ids, 0)
-            if "pairs" in batch.schema.names:
-                pairs = np.sort(batch["pairs"][row].values.to_numpy())
-                here = (ids[:-1].astype(np.int64) << 32) + ids[1:]
-                at = np.minimum(np.searchsorted(pairs, here), len(pairs) - 1)
-                ids = np.insert(ids, np.flatnonzero(pairs[at] != here) + 1, 0)
-            # One separator between pieces is enough.
-            ids = np.append(ids[(ids > 0) | (np.append(1, ids[:-1]) > 0)], np.int32(0))
-            ids = ids if ids[0] == 0 else np.append(np.int32(0), ids)
-            for length, (places, counts) in enumerate(count_phrases(ids, shortest, longest), shortest):
-                for at in range(0, len(places), 100_000):
-                    yield _found(batch["shard"][row].as_py(), ids, words, places[at:at + 100_000], length, counts[at:at + 100_000])
+            yield batch["shard"][row].as_py(), np.frombuffer(batch["ids"][row].as_buffer(), np.int32), [c[row].values for c in batch.columns[2:]]
+
+
+def _drop_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut shards at all words but those listed, and number these anew in the order of the list."""
+    for shard, ids, (words,) in _rows(batches):
+        new = np.zeros(ids.max() + 1, np.int32)
+        new[words.field("number").to_numpy()] = np.arange(1, len(words) + 1)
+        words = pa.StructArray.from_arrays([words.field(c) for c in ("lang", "word", "code")], ["lang", "word", "code"])
+        yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([_one_separator(new[ids]).tobytes()], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
+                                         ["shard", "ids", "words"])
+
+
+def _pairs_at(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The two words at each place as one number."""
+    return (ids[places].astype(np.int64) << 32) + ids[places + 1]
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's pairs of words, with a hash that is the same in all shards."""
+    for shard, ids, (words,) in _rows(batches):
+        code = words.field("code").to_numpy().view(np.uint64)
+        for places, counts in count_phrases(ids, 2, 2):
+            key = mix(mix(code[ids[places] - 1]) + code[ids[places + 1] - 1]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), shard)), pa.array(_pairs_at(ids, places)), pa.array(key), pa.array(counts)], ["shard", "pair", "key", "n"])
+
+
+def _count_phrases(longest: int):
+    """Each shard's phrases of 2 to ``longest`` words in which all pairs are listed ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids, (words, pairs) in _rows(batches):
+            pairs, here = np.sort(pairs.to_numpy()), _pairs_at(ids, np.arange(len(ids) - 1))
+            rare = pairs[np.minimum(np.searchsorted(pairs, here), len(pairs) - 1)] != here
+            ids = _one_separator(np.insert(ids, np.flatnonzero(rare) + 1, 0))
+            lang, word = words.field("lang"), words.field("word")
+            for length, (places, counts) in enumerate(count_phrases(ids, 2, longest), 2):
+                phrase = pc.binary_join_element_wise(*[word.take(pa.array(ids[places + d] - 1)) for d in range(length)], " ")
+                yield pa.RecordBatch.from_arrays([lang.take(pa.array(ids[places] - 1)), phrase, pa.array(counts)], ["lang", "phrase", "n"])
+    return run
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -152,28 +171,22 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     many words each language has."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     shards = materialize(texts.mapInArrow(_shards, "shard long, ids binary, words array<struct<lang: string, word: string, n: long>>"), "word-shards")
-    words = shards.select("shard", F.posexplode("words")).select("shard", (F.col("pos") + 1).alias("number"), "col.lang", F.col("col.word").alias("phrase"), "col.n")
-
-    def total(found):
-        return found.groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-
-    def in_shards(found, frequent, what, name):
-        return found.join(frequent, ["lang", "phrase"], "left_semi").groupBy("shard").agg(F.collect_list(what).alias(name))
-
-    def count(table, shortest, most, name):
-        counted = table.mapInArrow(lambda batches: _count(batches, shortest, most), "shard long, pair long, lang string, phrase string, n long")
-        return materialize(counted, name)
-
-    every_word = materialize(total(words), "word-counts")
-    common_words = every_word.filter(F.col("f") >= least)
-    cut = shards.join(in_shards(words, common_words, "number", "common"), "shard")
-    pairs = count(cut, 2, 2, "pair-counts")
-    common_pairs = materialize(total(pairs).filter(F.col("f") >= least), "frequent-pairs")
-    found = common_words.unionByName(common_pairs)
-    if longest > 2:
-        longer = count(cut.join(in_shards(pairs, common_pairs, "pair", "pairs"), "shard"), 3, longest, "phrase-counts")
-        found = found.unionByName(total(longer).filter(F.col("f") >= least))
-    return materialize(found, "frequent-phrases"), every_word.groupBy("lang").agg(F.sum("f").alias("n"))
+    words = shards.select("shard", F.posexplode("words")).select("shard", (F.col("pos") + 1).alias("number"), "col.lang", "col.word", "col.n")
+    every_word = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("f")), "word-counts")
+    common_words = materialize(every_word.filter(F.col("f") >= least), "frequent-words")
+    listed = (words.join(common_words, ["lang", "word"], "left_semi").groupBy("shard")
+              .agg(F.collect_list(F.struct("number", "lang", "word", F.xxhash64("lang", "word").alias("code"))).alias("words")))
+    shards = materialize(shards.select("shard", "ids").join(listed, "shard")
+                         .mapInArrow(_drop_rare_words, "shard long, ids binary, words array<struct<lang: string, word: string, code: long>>"), "common-word-shards")
+    # Pairs are told apart by a hash here, which can only let too many pass;
+    # the phrases that are left are counted by their words.
+    pairs = shards.mapInArrow(_count_pairs, "shard long, pair long, key long, n long")
+    common_pairs = materialize(pairs.groupBy("key").agg(F.sum("n").alias("f")).filter(F.col("f") >= least), "frequent-pairs")
+    listed = pairs.join(common_pairs, "key", "left_semi").groupBy("shard").agg(F.collect_list("pair").alias("pairs"))
+    phrases = (shards.join(listed, "shard").mapInArrow(_count_phrases(longest), "lang string, phrase string, n long")
+               .groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter(F.col("f") >= least))
+    found = materialize(common_words.withColumnRenamed("word", "phrase").unionByName(phrases), "frequent-phrases")
+    return found, every_word.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, cover_percent: int = 100, most: int = 2000) -> DataFrame:
