@@ -25,7 +25,7 @@ from scrubframe.session import materialize
 #: No phrase goes on across one of these.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Bytes of text in a shard; one longer text is a shard of its own.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 8_000_000
 
 
 @dataclass
@@ -81,6 +81,11 @@ def count_phrases(ids: np.ndarray, shortest: int, longest: int) -> Iterator[tupl
             yield index.place[held[at]], np.diff(np.append(at, len(held)))
 
 
+def _packed(ids: np.ndarray) -> pa.Array:
+    """Word numbers as one compressed value."""
+    return pa.array([pa.compress(ids.astype(np.int32).tobytes(), "zstd", asbytes=True)], pa.binary())
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per shard: its word numbers, and each number's language, word and count."""
     held, size, made = [], 0, 0
@@ -99,7 +104,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.concatenate(([True], piece[1:] != piece[:-1]))[:len(piece)]
         ids = np.insert(number.astype(np.int32) + 1, np.flatnonzero(new), 0)
         words = pa.StructArray.from_arrays([lang.dictionary.take(known // n_words), word.dictionary.cast(pa.string()).take(known % n_words), pa.array(counts)], ["lang", "word", "n"])
-        return pa.RecordBatch.from_arrays([pa.array([name + made]), pa.array([ids.tobytes()], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
+        return pa.RecordBatch.from_arrays([pa.array([name + made]), _packed(ids), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
                                           ["shard", "ids", "words"])
 
     for batch in batches:
@@ -124,7 +129,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
     """Each shard's number, its word numbers and its other columns, which are lists."""
     for batch in batches:
         for row in range(len(batch)):
-            yield batch["shard"][row].as_py(), np.frombuffer(batch["ids"][row].as_buffer(), np.int32), [c[row].values for c in batch.columns[2:]]
+            ids = pa.CompressedInputStream(pa.BufferReader(batch["ids"][row].as_buffer()), "zstd").read()
+            yield batch["shard"][row].as_py(), np.frombuffer(ids, np.int32), [c[row].values for c in batch.columns[2:]]
 
 
 def _drop_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,30 +139,29 @@ def _drop_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         new = np.zeros(ids.max() + 1, np.int32)
         new[words.field("number").to_numpy()] = np.arange(1, len(words) + 1)
         words = pa.StructArray.from_arrays([words.field(c) for c in ("lang", "word", "code")], ["lang", "word", "code"])
-        yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([_one_separator(new[ids]).tobytes()], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
+        yield pa.RecordBatch.from_arrays([pa.array([shard]), _packed(_one_separator(new[ids])), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
                                          ["shard", "ids", "words"])
 
 
-def _pairs_at(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The two words at each place as one number."""
-    return (ids[places].astype(np.int64) << 32) + ids[places + 1]
+def _pair_keys(ids: np.ndarray, places: np.ndarray, words: pa.StructArray) -> np.ndarray:
+    """A hash, the same in all shards, of the pair of words at each place; 0 at separators."""
+    code = np.append(np.uint64(0), words.field("code").to_numpy().view(np.uint64))
+    key = mix(mix(code[ids[places]]) + code[ids[places + 1]]).view(np.int64)
+    return np.where((ids[places] > 0) & (ids[places + 1] > 0), key, 0)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard's pairs of words, with a hash that is the same in all shards."""
+    """How often each pair of words occurs in each shard."""
     for shard, ids, (words,) in _rows(batches):
-        code = words.field("code").to_numpy().view(np.uint64)
         for places, counts in count_phrases(ids, 2, 2):
-            key = mix(mix(code[ids[places] - 1]) + code[ids[places + 1] - 1]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), shard)), pa.array(_pairs_at(ids, places)), pa.array(key), pa.array(counts)], ["shard", "pair", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), shard)), pa.array(_pair_keys(ids, places, words)), pa.array(counts)], ["shard", "pair", "n"])
 
 
 def _count_phrases(longest: int):
     """Each shard's phrases of 2 to ``longest`` words in which all pairs are listed ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, ids, (words, pairs) in _rows(batches):
-            pairs, here = np.sort(pairs.to_numpy()), _pairs_at(ids, np.arange(len(ids) - 1))
-            rare = pairs[np.minimum(np.searchsorted(pairs, here), len(pairs) - 1)] != here
+            rare = ~np.isin(_pair_keys(ids, np.arange(len(ids) - 1), words), pairs.to_numpy())
             ids = _one_separator(np.insert(ids, np.flatnonzero(rare) + 1, 0))
             lang, word = words.field("lang"), words.field("word")
             for length, (places, counts) in enumerate(count_phrases(ids, 2, longest), 2):
@@ -168,25 +173,28 @@ def _count_phrases(longest: int):
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``longest`` words that occur ``least`` times or more in
     the texts of one ``lang``, as ``lang, phrase, f``, and ``lang, n``: how
-    many words each language has."""
+    many words each language has.
+
+    Words and pairs are summed where they meet, so that what is frequent goes
+    back to its shards without a second shuffle; a shard adds at most one row
+    to each sum.
+    """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     shards = materialize(texts.mapInArrow(_shards, "shard long, ids binary, words array<struct<lang: string, word: string, n: long>>"), "word-shards")
     words = shards.select("shard", F.posexplode("words")).select("shard", (F.col("pos") + 1).alias("number"), "col.lang", "col.word", "col.n")
-    every_word = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("f")), "word-counts")
-    common_words = materialize(every_word.filter(F.col("f") >= least), "frequent-words")
-    listed = (words.join(common_words, ["lang", "word"], "left_semi").groupBy("shard")
-              .agg(F.collect_list(F.struct("number", "lang", "word", F.xxhash64("lang", "word").alias("code"))).alias("words")))
-    shards = materialize(shards.select("shard", "ids").join(listed, "shard")
-                         .mapInArrow(_drop_rare_words, "shard long, ids binary, words array<struct<lang: string, word: string, code: long>>"), "common-word-shards")
+    total = lambda *by: F.sum("n").over(Window.partitionBy(*by))
+    common = materialize(words.withColumn("f", total("lang", "word")).filter(F.col("f") >= least), "frequent-words")
+    listed = common.groupBy("shard").agg(F.collect_list(F.struct("number", "lang", "word", F.xxhash64("lang", "word").alias("code"))).alias("words"))
+    cut = materialize(shards.select("shard", "ids").join(listed, "shard")
+                      .mapInArrow(_drop_rare_words, "shard long, ids binary, words array<struct<lang: string, word: string, code: long>>"), "common-word-shards")
     # Pairs are told apart by a hash here, which can only let too many pass;
     # the phrases that are left are counted by their words.
-    pairs = shards.mapInArrow(_count_pairs, "shard long, pair long, key long, n long")
-    common_pairs = materialize(pairs.groupBy("key").agg(F.sum("n").alias("f")).filter(F.col("f") >= least), "frequent-pairs")
-    listed = pairs.join(common_pairs, "key", "left_semi").groupBy("shard").agg(F.collect_list("pair").alias("pairs"))
-    phrases = (shards.join(listed, "shard").mapInArrow(_count_phrases(longest), "lang string, phrase string, n long")
+    pairs = (cut.mapInArrow(_count_pairs, "shard long, pair long, n long").withColumn("f", total("pair")).filter(F.col("f") >= least)
+             .groupBy("shard").agg(F.collect_list("pair").alias("pairs")))
+    phrases = (cut.join(pairs, "shard").mapInArrow(_count_phrases(longest), "lang string, phrase string, n long")
                .groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter(F.col("f") >= least))
-    found = materialize(common_words.withColumnRenamed("word", "phrase").unionByName(phrases), "frequent-phrases")
-    return found, every_word.groupBy("lang").agg(F.sum("f").alias("n"))
+    single = common.groupBy("lang", F.col("word").alias("phrase")).agg(F.max("f").alias("f"))
+    return materialize(single.unionByName(phrases), "frequent-phrases"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, cover_percent: int = 100, most: int = 2000) -> DataFrame:
