@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from scrubframe.llm import contamination, jobs, quality, secrets, similar, tokens
 from scrubframe.session import materialize, new_output_path
@@ -30,6 +30,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.score(whole, model).filter(F.col("score") >= LEAST_QUALITY).select("doc.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows of a written table as ``doc``, each with a ``number`` made of
+    its file and its place there: the same in every scan, however Spark splits
+    the files."""
+    rows = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    # One row per file, of which Spark's driver keeps a list anyway.
+    files = materialize(rows.select("file").distinct().select("file", F.row_number().over(Window.orderBy("file")).alias("nth")), "corpus-files")
+    return rows.join(F.broadcast(files), "file").select((F.shiftleft(F.col("nth").cast("long"), 40) + F.col("place")).alias("number"), "doc")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near-equal texts.
 
@@ -37,14 +48,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     without words stay.  Rows are told apart by their place in ``docs``, which
     has to be a written table, as ids may be missing or repeat.
     """
-    number = F.monotonically_increasing_id()
-    groups = materialize(similar.similar_groups(docs.select(number.alias("doc_id"), "text"), k=5, percent=80)
+    rows = _numbered(docs)
+    groups = materialize(similar.similar_groups(rows.select(F.col("number").alias("doc_id"), "doc.text"), k=5, percent=80)
                          .select(F.col("doc_id").alias("number"), "component_id"), "corpus-groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))
-    kept = (groups.join(docs.select(number.alias("number"), "doc_id"), "number")
+    kept = (groups.join(rows.select("number", "doc.doc_id"), "number")
             .groupBy("component_id").agg(first.alias("first")).select("first.number"))
     copies = groups.join(kept, "number", "left_anti").select("number")
-    return docs.select(number.alias("number"), F.struct("*").alias("doc")).join(copies, "number", "left_anti").select("doc.*")
+    return rows.join(copies, "number", "left_anti").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
