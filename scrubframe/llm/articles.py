@@ -37,7 +37,9 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner
 #: Words that may stand beside those without changing what a name tells.
 FILLERS = frozenset("site page top bottom left right inner outer primary secondary global list lists item items link links bar box block area section "
                     "container wrapper wrap form post posts article articles story stories content thread icons buttons".split())
-#: Of those, the ones that sections of an article have as titles, from which ids are made.
+#: One of these among other words is enough.
+TELLING = frozenset("ad ads adsbygoogle advert adverts advertisement comments cookie cookies disqus gdpr".split())
+#: Of ASIDE_NAMES, the ones that sections of an article have as titles, from which ids are made.
 TITLES = frozenset("advertising sponsor sponsored promotion navigation menu notice banner comment discussion reply replies share sharing social related "
                    "recommended newsletter subscription search".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -74,7 +76,7 @@ def _is_aside(tag: str, more: str, home: bool) -> bool:
             told = parts & ASIDE_NAMES
             if home and (told == {"header"} or kind.lower() == "id" and len(parts) == 1 and parts <= TITLES):
                 continue
-            if told and parts <= ASIDE_NAMES | FILLERS:
+            if parts & TELLING or told and parts <= ASIDE_NAMES | FILLERS:
                 return True
     return False
 

@@ -6,13 +6,14 @@ Each takes ``(spark, data_dir)`` and reads ``documents``, ``embeddings``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scrubframe.llm import (articles, compression, contamination, copies, licenses, neighbours, phrases, quality, resampling, secrets,
                             shards, similar, tokens)
-from scrubframe.session import new_output_path
+from scrubframe.session import output_root
 from scrubframe.sources.tables import load
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -30,8 +31,10 @@ def id_rest(n: int):
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts and places, and a digest of the places
-    of the three basic kinds.  The ledger is new in each run."""
-    found = secrets.scan_versions(load(spark, data_dir, "documents"), new_output_path(spark, "secret-ledger"))
+    of the three basic kinds.  Each folder has a ledger of its own, so that a
+    later run scans only new texts, and all of them for new rules."""
+    ledger = f"{output_root(spark).rstrip('/')}/secret-ledger/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    found = secrets.scan_versions(load(spark, data_dir, "documents"), ledger)
     spell = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     base = ("assign", "access", "hex")
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")

@@ -121,8 +121,10 @@ def scan_versions(versions: DataFrame, ledger: str, key: str = "doc_id", content
      .dropDuplicates(["blob"])   # the owner's row may be repeated
      .write.mode("append").parquet(ledger))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
+    # What an earlier version of a rule found does not count.
+    version = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.version)])
     found = (spark.read.parquet(ledger).filter(F.size("findings") > 0)
-             .select("blob", F.explode("findings").alias("f")).filter(F.array_contains(kinds, F.col("f.kind")))
+             .select("blob", "rules", F.explode("findings").alias("f")).filter(F.array_contains("rules", F.try_element_at(version, F.col("f.kind"))))
              .groupBy("blob").agg(F.collect_set("f").alias("findings")))
     place = F.transform("findings", lambda f: F.struct(
         f["start"].alias("start"), F.array_position(kinds, f["kind"]).alias("nth"), f["end"].alias("end"), f["kind"].alias("kind")))

@@ -85,10 +85,10 @@ def even_shards(docs: DataFrame, shards: int = 16, links: list[Column] | None =
     columns; rows with an equal, non-null value are linked (by default, rows
     with equal texts).  Returns ``doc_id``, ``size`` (UTF-8 bytes of the text
     and 1), ``text_crc32``, ``shard`` and ``slot``, which counts from 0 in each
-    shard.  Shard counts differ by one at most.  Null texts are empty and
-    linked with nothing, and repeated rows are placed one by one.
+    shard.  Shard counts differ by one at most.  Null texts count as
+    empty, and repeated rows are placed one by one.
     """
-    links = links or [F.when(F.length("text") > 0, F.sha2("text", 256))]
+    links = links or [F.sha2(F.coalesce("text", F.lit("")), 256)]
     keys = F.array(*[F.xxhash64(F.lit(i), c) for i, c in enumerate(links)])
     known = F.array(*[c.isNotNull() for c in links])
     text = F.coalesce("text", F.lit(""))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: No match of SPLIT runs from such a character on into a space.
 _SAFE = re.compile(r"(?<=[0-9A-Za-z.,;:!?]) ")
+#: SPLIT's own white space, in runs that are too long for its look-ahead.
+_WIDE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{20000,}")
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -37,7 +39,14 @@ def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """All ids of the text; strings of special tokens are ordinary text."""
     if len(text) <= 100_000:
         return encoding.encode_ordinary(text)
-    return [i for part in parts(text) for i in encoding.encode_ordinary(part)]
+    ids, at = [], 0
+    for run in _WIDE.finditer(text):
+        # SPLIT matches a run as one piece, but for the last character before other text.
+        end = run.end() - (run.end() < len(text))
+        ids += [i for part in parts(text[at:run.start()]) for i in encoding.encode_ordinary(part)]
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + [i for part in parts(text[at:]) for i in encoding.encode_ordinary(part)]
 
 
 def _encoder(ranks, digests: bool):

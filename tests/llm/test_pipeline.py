@@ -54,6 +54,17 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(2, text), (None, other), rows[6], (4, None), (4, None)]))
 
 
+def test_rows_keep_their_numbers_however_files_are_split(spark, tmp_path):
+    spark.range(0, 20_000, 1, 3).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 512).alias("text")).write.option("parquet.block.size", 100_000).parquet(f"{tmp_path}/documents")
+    seen = []
+    for size in ("10k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        rows = corpus_pipeline._numbered(spark.read.parquet(f"{tmp_path}/documents")).select("number", "doc.doc_id")
+        seen.append((rows.rdd.getNumPartitions(), sorted(map(tuple, rows.collect()))))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert seen[0][0] > seen[1][0] and seen[0][1] == seen[1][1] and len({n for n, _ in seen[0][1]}) == 20_000
+
+
 def test_short_items_drop_only_what_they_make_up(spark, tmp_path):
     """Items and texts are made up for this test."""
     long = " ".join(f"item{i}" for i in range(12))
