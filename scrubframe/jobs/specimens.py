@@ -4,10 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import columns, impute, profile, rows
-from ..session import new_output_path
-from ..sources.tables import load
+from ..operators import columns, impute, positions, profile, rows
+from ..session import new_output_path, output_root, path_exists
+from ..sources.tables import load, table_path
 
 ORDER = "row_no"
 
@@ -113,16 +114,27 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.dedup_rows(specimens(spark, data_dir), ORDER)
 
 
+def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of row positions of specimens, made once and kept for later
+    pages and deletions.  A table whose files have changed gets a new one."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, "specimens"))
+    state = files.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("path", "modificationTime", "length")))), 256)).first()[0]
+    path = f"{output_root(spark).rstrip('/')}/row-index/{state}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        positions.index_rows(specimens(spark, data_dir), ORDER).write.mode("append").parquet(path)
+    # A run stopped while writing leaves equal rows at most.
+    return spark.read.parquet(path).distinct()
+
+
 def delete_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the specimen in the middle position of the file."""
-    df = specimens(spark, data_dir)
-    n = df.count()
-    return rows.delete_row(df, n // 2, ORDER)
+    index = row_index(spark, data_dir)
+    return rows.delete_row(specimens(spark, data_dir), positions.row_count(index) // 2, ORDER, index)
 
 
 def page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve page '3' of specimens."""
-    return rows.page(specimens(spark, data_dir), "3", ORDER)
+    return rows.page(specimens(spark, data_dir), "3", ORDER, index=row_index(spark, data_dir))
 
 
 def rename_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ..operators import catalog, files as file_ops
 from ..plans.files import auto_clean, reclean, save_versions
 from ..session import materialize, new_output_path, written
 from ..sources import ingest
-from ..sources.lines import BLOCK_LINES, cells
+from ..sources.lines import BLOCK_LINES, cells, data_records
 from ..sources.tables import load
 
 
@@ -210,6 +210,17 @@ def auto_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_versions(load(spark, data_dir, "uploads"), files, manifest, result, run, _now())
 
 
+def list_removed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that automatic cleaning removes, with the step that removes
+    it; the records are also written with all their original cells, so that
+    users can check and restore them."""
+    files = stored_files(spark, data_dir)
+    removed = materialize(auto_clean(files, materialize(_manifest(spark, data_dir, files), "manifest"))["removed"], "removed_records")
+    (data_records(files.parsed).join(removed, ["file_id", "record_no"]).select(*removed.columns, "cells")
+     .write.parquet(new_output_path(spark, "removed_records")))
+    return removed
+
+
 def _now() -> str:
     return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
 
@@ -233,9 +244,8 @@ def replay_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load(spark, data_dir, "edit_requests").dropDuplicates(["request_id"])
     checked = catalog.validate_edit_requests(requests, man, files, types)
     valid = requests.join(checked.where(F.col("valid")).select("request_id"), "request_id", "left_semi")
-    largest = man.agg(F.max("n_rows")).first()[0] or 0
     accepted = cells(files.parsed, man)
-    result = replay(accepted, types, valid, largest)
+    result = replay(accepted, types, valid)
     run = new_output_path(spark, "replay")
     result["cells"].write.parquet(f"{run}/cells")
     result["columns"].write.parquet(f"{run}/columns")

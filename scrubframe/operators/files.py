@@ -169,7 +169,6 @@ def suggest_plans(files: StoredFiles, manifest: DataFrame, types: DataFrame | No
     cols = _file_columns(files, manifest, types)
     numeric = F.col("data_type").isin("bigint", "double")
     # No file has more values in a column than records.
-    largest = manifest.agg(F.max("n_rows")).first()[0] or 0
 
     nulls = typed.groupBy(*KEY).agg(F.count_if(F.col("value").isNull()).alias("affected"))
     fills = (cols.join(nulls, KEY).where(F.col("affected") > 0)

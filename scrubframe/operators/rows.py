@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import c, check_column, data_columns, fresh_name
-from ..functions.ranks import exact_quantiles, running_totals, with_position
+from ..functions.ranks import exact_quantiles
 from ..functions.values import is_missing, is_numeric_type, without_nan
+from .positions import find_stretch, index_rows, row_count
 
 PAGE_SIZE = 50
 
@@ -96,19 +97,22 @@ def dedup_rows(df: DataFrame, order_by: str = "_row") -> DataFrame:
     return out.select(*[c(n) for n in df.columns])
 
 
-def delete_row(df: DataFrame, position: int, order_by: str = "_row") -> DataFrame:
+def delete_row(df: DataFrame, position: int, order_by: str = "_row", index: DataFrame | None = None) -> DataFrame:
     """Drop the row at a 0-based ``position`` in ``order_by`` order.
 
-    Raises ``IndexError`` when the position is outside the table.  Only the
-    order column is ranked; the row itself is then removed with a filter.
+    Raises ``IndexError`` when the position is outside the table.  With the
+    table's ``index`` (see :mod:`.positions`) only one stretch of rows is read
+    to find the row's key; without one, the index is made first.
     """
     check_column(df, order_by)
-    keys = df.select(c(order_by).alias("_k"))
-    n = keys.count()
+    index = index_rows(df, order_by) if index is None else index
+    n = row_count(index)
     if position < 0 or position >= n:
         raise IndexError(f"row {position} is outside a table of {n} rows")
-    hit = with_position(keys, ["_k"], name="_p").where(F.col("_p") == position).select("_k").first()
-    return without_nan(df.where(~c(order_by).eqNullSafe(F.lit(hit["_k"]))))
+    held = find_stretch(index, position, position + 1)
+    clean = without_nan(df)
+    hit = clean.where(held.holds(c(order_by))).select(c(order_by).alias("_k")).orderBy("_k").offset(position - held.before).first()
+    return clean.where(~c(order_by).eqNullSafe(F.lit(hit["_k"])))
 
 
 def resolve_page(page_param, n_rows: int, size: int = PAGE_SIZE) -> tuple[int, int]:
@@ -129,27 +133,23 @@ def resolve_page(page_param, n_rows: int, size: int = PAGE_SIZE) -> tuple[int, i
     return page, num_pages
 
 
-def page(df: DataFrame, page_param, order_by: str = "_row", size: int = PAGE_SIZE) -> DataFrame:
+def page(df: DataFrame, page_param, order_by: str = "_row", size: int = PAGE_SIZE, index: DataFrame | None = None) -> DataFrame:
     """One page of ``size`` rows in ``order_by`` order with its 1-based
-    ``position``, ``page_number`` and ``num_pages``."""
+    ``position``, ``page_number`` and ``num_pages``.
+
+    With the table's ``index`` (see :mod:`.positions`) only the stretch of rows
+    that holds the page is read; without one, the index is made first.
+    """
     check_column(df, order_by)
-    n = df.count()
-    page_no, num_pages = resolve_page(page_param, n, size)
+    index = index_rows(df, order_by) if index is None else index
+    page_no, num_pages = resolve_page(page_param, row_count(index), size)
     start = (page_no - 1) * size
-    clean = without_nan(df)
-    # The keys that the page's positions fall on, and the rows before them.
-    totals = running_totals(clean.select(c(order_by).alias("_k")), [], "_k")
-    held = (totals.where((F.col("before") < start + size) & (F.col("before") + F.col("n") > start))
-                  .agg(F.min("_k").alias("lo"), F.max("_k").alias("hi"), F.min("before").alias("before"),
-                       F.count_if(F.col("_k").isNull()).alias("nulls")).first())
-    within = F.lit(False) if held["lo"] is None else c(order_by).between(F.lit(held["lo"]), F.lit(held["hi"]))
-    if held["nulls"]:
-        within = c(order_by).isNull() | within
+    held = find_stretch(index, start, start + size)
     # Rows that share a key are told apart by their content.
     order = [c(order_by), *[F.hash(c(x)) for x in df.columns if x != order_by]]
-    rows = clean.where(within).orderBy(*order).offset(start - (held["before"] or 0)).limit(size)
+    rows = without_nan(df).where(held.holds(c(order_by))).orderBy(*order).offset(start - held.before).limit(size)
     # At most ``size`` rows reach this window.
-    w = Window.orderBy(c(order_by))
+    w = Window.orderBy(*order)
     return rows.select(
         (F.lit(start) + F.row_number().over(w)).cast("long").alias("position"),
         F.lit(page_no).cast("int").alias("page_number"),

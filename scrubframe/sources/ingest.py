@@ -118,10 +118,11 @@ def typed_key(value: Column, data_type: Column) -> Column:
     """A text key that compares cells by their inferred type: numbers by
     value, booleans case-insensitively, strings exactly."""
     num = value.try_cast("double")
+    # Doubles alone would merge neighbouring numbers of many digits.
+    exact = value.try_cast("decimal(38,18)")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
-             # Doubles would merge neighbouring large integers.
              .when(data_type == "bigint", value.try_cast("long").cast("string"))
-             .when(data_type == "double", (num + F.lit(0.0)).cast("string"))
+             .when(data_type == "double", F.when(F.abs(exact) >= 1, exact.cast("string")).otherwise((num + F.lit(0.0)).cast("string")))
              .when(data_type == "boolean", value.isin(*TRUE_TEXTS).cast("string"))
              .otherwise(value))
 

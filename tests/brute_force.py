@@ -319,8 +319,9 @@ def malformed(rows):
     return out
 
 
-def auto_clean(rows, accepted):
-    """``{file_id: (n_rows_after, [(step, action, before, after), ...])}``."""
+def auto_clean(rows, accepted, removed=None):
+    """``{file_id: (n_rows_after, [(step, action, before, after), ...])}``;
+    ``removed`` gets ``(file_id, record_no, step, action, column_no)``."""
     out = {}
     plans = {}
     for f, step, j, name, action, n in file_plans(rows, accepted):
@@ -335,7 +336,7 @@ def auto_clean(rows, accepted):
         ids = list(range(len(recs)))
         audit = []
         for step, j, action in plans.get(f, []):
-            before = len(ids)
+            before, had = len(ids), ids
             if action == "fill_mean":
                 vals = [nums[i][j] for i in ids if nums[i][j] is not None]
                 mean = sum(vals) / len(vals) if vals else None
@@ -370,6 +371,8 @@ def auto_clean(rows, accepted):
                     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
                     ids = [i for i in ids if nums[i][j] is None or lo <= nums[i][j] <= hi]
             audit.append((step, action, before, len(ids)))
+            if removed is not None:
+                removed += [(f, i, step, action, None if action == "remove_duplicates" else j) for i in sorted({*had} - {*ids})]
         out[f] = (len(ids), audit)
     return out
 

@@ -147,7 +147,9 @@ def test_auto_clean_matches_rules(parsed):
     man = ingest.manifest(uploads, files)
     accepted = {r.file_id for r in man.collect()}
     result = auto_clean(files, man)
-    want = B.auto_clean(rows, accepted)
+    removed = []
+    want = B.auto_clean(rows, accepted, removed)
+    assert sorted(map(str, map(tuple, result["removed"].collect()))) == sorted(map(str, removed))
     got_counts = {r.file_id: r.n_rows for r in result["counts"].collect()}
     assert got_counts == {f: v[0] for f, v in want.items()}
     got_audit = {}
@@ -160,6 +162,17 @@ def test_auto_clean_matches_rules(parsed):
     assert all(r["max(record_no)"] == got_counts[r.file_id] - 1 for r in recs)
 
 
+def test_filling_keeps_numbers_of_many_digits_apart(spark):
+    """An id column of 17 digits with one missing cell; made up for the test."""
+    from scrubframe.plans.files import auto_clean
+    ids = ["9007199254740993", "9007199254740992", "", "5", "5"]
+    sf = ingest.StoredFiles.from_lines(_lines_df(spark, {1: ["id,x", *[f"{i},1" for i in ids]]}))
+    result = auto_clean(sf, ingest.manifest(spark.createDataFrame([(1, "f.csv")], "file_id long, title string"), sf))
+    assert [(r.record_no, r.action) for r in result["removed"].collect()] == [(4, "remove_duplicates")]
+    left = [r.value for r in result["cells"].where("column_no = 0").orderBy("record_no").collect()]
+    assert left[:2] == ids[:2] and left[3] == "5" and float(left[2]) == pytest.approx(18014398509481995 / 4)
+
+
 def test_duplicate_uploads(spark):
     # Small files made up for the test.
     base = {1: ["a,b", "1,2", "3,4"], 2: ["a,b", "1,2", "3,4"], 3: ["a,b", "3,4", "1,2"],
