@@ -49,7 +49,7 @@ def ingest_files(uploads: DataFrame, files: StoredFiles, out_dir: str) -> DataFr
     Spark's commit protocol leaves nothing behind from a failed write, so a
     rerun or a restart never adds to an earlier run's tables.
     """
-    outcomes = upload_outcomes(uploads, files.delimiters)
+    outcomes = upload_outcomes(uploads, files.delimiters, files.oversized)
     man = build_manifest(uploads, files)
     accepted = outcomes.where(F.col("accepted")).select("file_id")
     cells = L.cells(files.parsed, accepted)

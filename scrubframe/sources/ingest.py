@@ -23,44 +23,53 @@ def accepted_title(title: Column) -> Column:
     return title.endswith(".csv")
 
 
-def upload_outcomes(uploads: DataFrame, delimiters: DataFrame) -> DataFrame:
+def upload_outcomes(uploads: DataFrame, delimiters: DataFrame, oversized: DataFrame | None = None) -> DataFrame:
     """One row per upload: ``(file_id, accepted, reason)`` where the reason is
-    'not_csv', else 'no_content' (no line 0), else 'ok'."""
+    'not_csv', else 'no_content' (no line 0), else 'record_too_large' (for files
+    in ``oversized``), else 'ok'."""
     has = delimiters.select("file_id", F.lit(True).alias("_has"))
-    j = uploads.select("file_id", "title").join(has, "file_id", "left")
+    j = uploads.select("file_id", "title").join(has, "file_id", "left").withColumn("_large", F.lit(None))
+    if oversized is not None:
+        j = j.drop("_large").join(oversized.select("file_id", F.lit(True).alias("_large")).distinct(), "file_id", "left")
     reason = (F.when(~accepted_title(F.col("title")), F.lit("not_csv"))
                .when(F.col("_has").isNull(), F.lit("no_content"))
+               .when(F.col("_large").isNotNull(), F.lit("record_too_large"))
                .otherwise(F.lit("ok")))
     return j.select("file_id", (reason == "ok").alias("accepted"), reason.alias("reason"))
 
 
 @dataclass
 class StoredFiles:
-    """The parsed form of every stored file, built lazily from raw lines."""
+    """The parsed form of every stored file, built lazily from raw lines.
+
+    ``oversized`` lists records too long for one row (see
+    :func:`.lines.large_records`); their files are not parsed."""
 
     lines: DataFrame
     delimiters: DataFrame
     parsed: DataFrame
     headers: DataFrame
     cells: DataFrame
+    oversized: DataFrame | None = None
 
     @classmethod
     def from_lines(cls, lines: DataFrame, block_lines: int = L.BLOCK_LINES,
-                   candidates=DELIMITERS, materialize: bool = True) -> "StoredFiles":
+                   candidates=DELIMITERS, materialize: bool = True, max_record_chars: int = L.MAX_RECORD_CHARS) -> "StoredFiles":
         """Parse ``lines``.  With ``materialize`` the parsed records and the
         records are written once as a table in the checkpoint folder, so
         that every profile built on them reads the parse result instead of
         repeating it, and a lost executor recomputes from that copy."""
         delims = L.detect_delimiters(lines, candidates)
+        oversized: list = []
         if not materialize:
-            parsed = L.parsed_records(lines, delims, block_lines, candidates)
+            parsed = L.parsed_records(lines, delims, block_lines, candidates, None, oversized, max_record_chars)
         else:
             cached: list = []
-            parsed = L.parsed_records(lines, delims, block_lines, candidates, cached)
+            parsed = L.parsed_records(lines, delims, block_lines, candidates, cached, oversized, max_record_chars)
             parsed = write_table(parsed, "parsed_records")
             for frame in cached:
                 frame.unpersist()
-        return cls(lines, delims, parsed, L.headers(parsed), L.cells(parsed))
+        return cls(lines, delims, parsed, L.headers(parsed), L.cells(parsed), oversized[0])
 
     @classmethod
     def from_records(cls, records: DataFrame) -> "StoredFiles":
@@ -78,7 +87,7 @@ class StoredFiles:
 
 def manifest(uploads: DataFrame, files: StoredFiles) -> DataFrame:
     """Accepted files with ``(file_id, delimiter, n_rows, n_columns)``."""
-    ok = upload_outcomes(uploads, files.delimiters).where(F.col("accepted")).select("file_id")
+    ok = upload_outcomes(uploads, files.delimiters, files.oversized).where(F.col("accepted")).select("file_id")
     return (ok.join(files.delimiters, "file_id")
               .join(files.record_counts(), "file_id", "left")
               .join(files.headers.select("file_id", "n_columns"), "file_id", "left")

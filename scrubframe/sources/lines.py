@@ -32,8 +32,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import DELIMITERS, MISSING_TOKENS
+from ..session import materialize
 
 BLOCK_LINES = 1 << 16
+#: A longer record is reported instead of gathered in one row.
+MAX_RECORD_CHARS = 1 << 26
 BOM = "﻿"
 
 
@@ -150,20 +153,14 @@ def _compose_state(start: Column, last_const: Column, nots_before: Column) -> Co
     return F.when(last_const.isNull(), from_start).otherwise(from_const)
 
 
-def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES,
-            candidates=DELIMITERS, cached: list | None = None) -> DataFrame:
-    """Records of every file: ``(file_id, ordinal, start_line, text, delimiter)``.
+def block_of(line_no: Column, block_lines: int = BLOCK_LINES) -> Column:
+    return F.floor(line_no / F.lit(block_lines)).cast("long")
 
-    ``ordinal`` numbers the non-empty records of a file from 0 in file order
-    (0 is the header).  Empty records are left out.  ``lines`` may hold
-    repeated deliveries; ``delimiters`` has one row per file.
 
-    The windowed line scan feeds both the block summaries and the final
-    per-line states, so it is persisted; when ``cached`` is given the
-    persisted frame is appended to it for the caller to release once the
-    records are materialised.
-    """
-    blk = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long").alias("blk")
+def scan_lines(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES, candidates=DELIMITERS) -> DataFrame:
+    """Each line with its quote state and its running counts inside its block,
+    for both states that the block may begin in."""
+    blk = block_of(F.col("line_no"), block_lines).alias("blk")
     # Joined on the block too, so that no task gets all lines of a large file.
     per_block = lines.select("file_id", blk).distinct().join(delimiters, "file_id")
     base = (distinct_lines(lines.select("file_id", "line_no", "line")).select("*", blk)
@@ -192,26 +189,30 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
     nonempty = F.col("text") != ""
     scan = (scan.withColumn("fa", (~F.col("sa") & nonempty).cast("int"))
                 .withColumn("fb", (~F.col("sb") & nonempty).cast("int")))
-    scan = (scan.withColumn("ca", F.coalesce(F.sum("fa").over(w_before), F.lit(0)))
+    return (scan.withColumn("ca", F.coalesce(F.sum("fa").over(w_before), F.lit(0)))
                 .withColumn("cb", F.coalesce(F.sum("fb").over(w_before), F.lit(0)))
                 .withColumn("la", F.max(F.when(~F.col("sa"), F.col("line_no"))).over(w_upto))
                 .withColumn("lb", F.max(F.when(~F.col("sb"), F.col("line_no"))).over(w_upto))
                 .withColumn("ea", F.when(F.col("sa"), F.col("o1")).otherwise(F.col("o0")))
                 .withColumn("eb", F.when(F.col("sb"), F.col("o1")).otherwise(F.col("o0"))))
 
-    if cached is not None:
-        # Filled by one pass before the four consumers below (block summaries
-        # and per-line states, for single- and multi-line records) are
-        # planned; concurrent consumers would otherwise each compute it.
-        scan = scan.persist()
-        scan.count()
-        cached.append(scan)
-    # Block summaries: one row per block, grouped on the window's partitioning.
-    summary = scan.groupBy("file_id", "blk").agg(
+
+def block_summaries(scan: DataFrame) -> DataFrame:
+    """What each block does to the quote state, and how many records begin in
+    it: for a block that begins outside quotes (``a``, ``na``, ``lla``) and for
+    one that begins inside (``b``, ``nb``, ``llb``).  Summaries of consecutive
+    blocks combine, so a block is scanned once however many follow."""
+    return scan.groupBy("file_id", "blk").agg(
         F.max_by("ea", "line_no").alias("a"), F.max_by("eb", "line_no").alias("b"),
         F.sum("fa").alias("na"), F.sum("fb").alias("nb"),
         F.max(F.when(~F.col("sa"), F.col("line_no"))).alias("lla"),
         F.max(F.when(~F.col("sb"), F.col("line_no"))).alias("llb"))
+
+
+def block_starts(summary: DataFrame) -> DataFrame:
+    """Combine a file's block summaries in order: ``S``, whether each block
+    begins inside quotes, ``C``, the records before it, ``L``, where the last of
+    those begins, and ``n_here``, the records that begin in it."""
     b_is_const = F.col("a") == F.col("b")
     b_is_not = F.col("a") & ~F.col("b")
     wf = Window.partitionBy("file_id").orderBy("blk")
@@ -226,11 +227,44 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
                                               F.col("b_nots_upto") - F.col("b_not"))))
     pre = (pre.withColumn("n_here", F.when(F.col("S"), F.col("nb")).otherwise(F.col("na")))
               .withColumn("l_here", F.when(F.col("S"), F.col("llb")).otherwise(F.col("lla"))))
-    pre = (pre.withColumn("C", F.coalesce(F.sum("n_here").over(wf_before), F.lit(0)))
+    return (pre.withColumn("C", F.coalesce(F.sum("n_here").over(wf_before), F.lit(0)))
               .withColumn("L", F.max("l_here").over(wf_before))
-              .select("file_id", "blk", "S", "C", "L"))
+              .select("file_id", "blk", "S", "C", "L", "n_here"))
+
+
+def large_records(lined: DataFrame, max_chars: int) -> DataFrame:
+    """``(file_id, start_line, n_lines, n_chars)`` of records longer than
+    ``max_chars``, known from the lengths of their lines alone."""
+    return (lined.where(F.col("s") | F.col("e")).groupBy("file_id", "start_line")
+            .agg(F.count("*").alias("n_lines"), F.sum(F.length("text").cast("long") + 1).alias("n_chars")).where(F.col("n_chars") > max_chars))
+
 
-    lined = scan.join(pre, ["file_id", "blk"])
+def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES, candidates=DELIMITERS,
+            cached: list | None = None, oversized: list | None = None, max_chars: int = MAX_RECORD_CHARS) -> DataFrame:
+    """Records of every file: ``(file_id, ordinal, start_line, text, delimiter)``.
+
+    ``ordinal`` numbers the non-empty records of a file from 0 in file order
+    (0 is the header).  Empty records are left out.  ``lines`` may hold
+    repeated deliveries; ``delimiters`` has one row per file.
+
+    An unclosed quote makes the rest of its file one record.  A file with a
+    record of more than ``max_chars`` characters has no records here; the table
+    of such records (see :func:`large_records`) is appended to ``oversized``.
+
+    The windowed line scan feeds both the block summaries and the final
+    per-line states, so it is persisted; when ``cached`` is given the
+    persisted frame is appended to it for the caller to release once the
+    records are materialised.
+    """
+    scan = scan_lines(lines, delimiters, block_lines, candidates)
+    if cached is not None:
+        # Filled by one pass before the consumers below (block summaries
+        # and per-line states, for single- and multi-line records) are
+        # planned; concurrent consumers would otherwise each compute it.
+        scan = scan.persist()
+        scan.count()
+        cached.append(scan)
+    lined = scan.join(block_starts(block_summaries(scan)).drop("n_here"), ["file_id", "blk"])
     S = F.col("S")
     lined = lined.select(
         "file_id", "line_no", "text", "delimiter",
@@ -239,6 +273,14 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
         (F.col("C") + F.when(S, F.col("cb")).otherwise(F.col("ca"))).alias("ordinal"),
         F.coalesce(F.when(S, F.col("lb")).otherwise(F.col("la")), F.col("L")).alias("start_line"))
 
+    large = large_records(lined, max_chars)
+    if cached is not None:
+        # There are hardly ever any; the optimizer drops a join with none.
+        large = large.limit(0) if large.isEmpty() else materialize(large, "large_records")
+    lined = lined.join(large.select("file_id").distinct(), "file_id", "left_anti")
+    if oversized is not None:
+        oversized.append(large)
+
     single = (lined.where(~F.col("s") & ~F.col("e") & (F.col("text") != ""))
                    .select("file_id", "ordinal", F.col("line_no").alias("start_line"), "text", "delimiter"))
     multi = (lined.where(F.col("s") | F.col("e"))
@@ -252,9 +294,10 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
 
 
 def parsed_records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LINES,
-                   candidates=DELIMITERS, cached: list | None = None) -> DataFrame:
+                   candidates=DELIMITERS, cached: list | None = None, oversized: list | None = None,
+                   max_chars: int = MAX_RECORD_CHARS) -> DataFrame:
     """Records with their raw cells: ``(file_id, ordinal, start_line, cells)``."""
-    recs = records(lines, delimiters, block_lines, candidates, cached)
+    recs = records(lines, delimiters, block_lines, candidates, cached, oversized, max_chars)
     return recs.select("file_id", "ordinal", "start_line",
                        split_cells(F.col("text"), F.col("delimiter"), candidates).alias("cells"))
 
