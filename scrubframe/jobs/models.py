@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import files as file_ops, ml
-from ..session import new_output_path, output_root, path_exists, written
+from ..session import new_output_path, output_root, written
 from ..sources import ingest
 from ..sources.tables import load, table_path
 from .uploads import stored_files
@@ -57,11 +57,11 @@ def _model_path(spark: SparkSession, data_dir: str) -> str:
 def recommender(spark: SparkSession, data_dir: str):
     """The saved recommendation model for these labels, trained and saved
     first if there is none."""
-    path = _model_path(spark, data_dir)
-    if path_exists(spark, path):
-        return ml.load(path)
-    model = ml.train(_labels(spark, data_dir), "encoded_tree")
-    ml.save(model, path)
+    folder = _model_path(spark, data_dir)
+    model = ml.published(spark, folder)
+    if model is None:
+        model = ml.train(_labels(spark, data_dir), "encoded_tree")
+        ml.publish(spark, model, folder)
     return model
 
 

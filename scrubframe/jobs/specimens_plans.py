@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,18 @@ def _saved(spark: SparkSession, applied: Applied) -> DataFrame:
     version = new_output_path(spark, "versions/specimens")
     table = materialize(applied.table, "cleaned_specimens")
     writers.write_version(table, version, ",", ORDER, record_path=f"{root}/versions/_records")
-    applied.audit_frame(spark).withColumn("version", F.lit(version)) \
-        .write.mode("append").parquet(f"{root}/audit/plan_history")
+    _keep_history(applied.audit_frame(spark), version)
     return table
 
 
+def _keep_history(audit: DataFrame, version: str | None) -> None:
+    """Add a run's steps to the history of all runs: its id and time, and the
+    version it wrote (null for none)."""
+    (audit.select(F.lit(uuid.uuid4().hex).alias("run_id"), F.current_timestamp().cast("timestamp_ntz").alias("applied_at"),
+                  F.lit(version).cast("string").alias("version"), *audit.columns)
+     .write.mode("append").parquet(f"{output_root(audit.sparkSession)}/audit/plan_runs"))
+
+
 def apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the suggested plan; write the cleaned version and the audit."""
     return _saved(spark, _applied(spark, data_dir))
@@ -60,10 +69,8 @@ def apply_mixed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each step of the applied plan did; appended to a history table."""
-    applied = _applied(spark, data_dir)
-    audit = applied.audit_frame(spark)
-    (audit.withColumn("applied_at", F.current_timestamp().cast("timestamp_ntz"))
-          .write.mode("append").parquet(f"{output_root(spark)}/audit/plan_history"))
+    audit = _applied(spark, data_dir).audit_frame(spark)
+    _keep_history(audit, None)
     return audit
 
 
