@@ -264,10 +264,11 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
         scan = scan.persist()
         scan.count()
         cached.append(scan)
-    lined = scan.join(block_starts(block_summaries(scan)).drop("n_here"), ["file_id", "blk"])
+    starts = block_starts(block_summaries(scan)).drop("n_here")
+    lined = scan.join(starts, ["file_id", "blk"])
     S = F.col("S")
     lined = lined.select(
-        "file_id", "line_no", "text", "delimiter",
+        "file_id", "blk", "line_no", "text", "delimiter",
         F.when(S, F.col("sb")).otherwise(F.col("sa")).alias("s"),
         F.when(S, F.col("eb")).otherwise(F.col("ea")).alias("e"),
         (F.col("C") + F.when(S, F.col("cb")).otherwise(F.col("ca"))).alias("ordinal"),
@@ -277,7 +278,9 @@ def records(lines: DataFrame, delimiters: DataFrame, block_lines: int = BLOCK_LI
     if cached is not None:
         # There are hardly ever any; the optimizer drops a join with none.
         large = large.limit(0) if large.isEmpty() else materialize(large, "large_records")
-    lined = lined.join(large.select("file_id").distinct(), "file_id", "left_anti")
+    # By blocks, so that no task gets all lines of a large file.
+    unread = starts.select("file_id", "blk").join(large.select("file_id"), "file_id", "left_semi")
+    lined = lined.join(unread, ["file_id", "blk"], "left_anti")
     if oversized is not None:
         oversized.append(large)
 
