@@ -7,14 +7,17 @@ profile, type and plan them together.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, files as file_ops
+from ..plans.catalog import refresh_counts, update_catalog
+from ..plans.edits import replay, stored_columns
 from ..plans.files import auto_clean, reclean, save_versions
-from ..session import materialize, new_output_path, written
+from ..session import materialize, new_output_path, output_root, written
 from ..sources import ingest
 from ..sources.lines import BLOCK_LINES, cells, data_records
 from ..sources.tables import load
@@ -24,6 +27,11 @@ def stored_files(spark: SparkSession, data_dir: str, block_lines: int = BLOCK_LI
     return ingest.StoredFiles.from_lines(load(spark, data_dir, "csv_lines"), block_lines)
 
 
+def catalog_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the current catalog of these uploads lies."""
+    return f"{output_root(spark).rstrip('/')}/catalog/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def _manifest(spark: SparkSession, data_dir: str, files: ingest.StoredFiles) -> DataFrame:
     return ingest.manifest(load(spark, data_dir, "uploads"), files)
 
@@ -90,13 +98,13 @@ def suggest_cleaning_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with counted rows and columns merged in by file id,
-    written as a new catalog version.  The merge is a function of the
-    catalog and the files, so a rerun writes an identical version."""
-    files = stored_files(spark, data_dir)
+    """The uploads with the rows and columns that were counted, after these
+    were merged into the current catalog by file id; a rerun changes nothing."""
+    manifest = _manifest(spark, data_dir, stored_files(spark, data_dir))
     uploads = load(spark, data_dir, "uploads")
-    merged = catalog.merge_counts(uploads, _manifest(spark, data_dir, files))
-    return written(merged, new_output_path(spark, "catalog/uploads_counts"))
+    now = update_catalog(catalog_folder(spark, data_dir), uploads, lambda rows: refresh_counts(rows, manifest))
+    counts = now.select("file_id", "rows_count", "columns_count").dropDuplicates(["file_id"])
+    return uploads.drop("rows_count", "columns_count").join(counts, "file_id").select(*uploads.columns)
 
 
 def ingest_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,19 +241,21 @@ def reclean_saved_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reclean(catalog, versions, new_output_path(spark, "auto_clean"), _now())
 
 
+def valid_requests(spark: SparkSession, data_dir: str, files: ingest.StoredFiles, manifest: DataFrame, types: DataFrame) -> DataFrame:
+    """Every valid edit request, once."""
+    requests = load(spark, data_dir, "edit_requests").dropDuplicates(["request_id"])
+    checked = catalog.validate_edit_requests(requests, manifest, files, types)
+    return requests.join(checked.where(F.col("valid")).select("request_id"), "request_id", "left_semi")
+
+
 def replay_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each file's valid edit requests in submission order; write the
     edited cells and columns of each new version and the audit.  Returns the
     audit, one row per applied or skipped request."""
-    from ..plans.edits import replay
     files = stored_files(spark, data_dir)
     man = _manifest(spark, data_dir, files)
     types = materialize(ingest.infer_types(files.cells), "types")
-    requests = load(spark, data_dir, "edit_requests").dropDuplicates(["request_id"])
-    checked = catalog.validate_edit_requests(requests, man, files, types)
-    valid = requests.join(checked.where(F.col("valid")).select("request_id"), "request_id", "left_semi")
-    accepted = cells(files.parsed, man)
-    result = replay(accepted, types, valid)
+    result = replay(cells(files.parsed, man), stored_columns(files, types), valid_requests(spark, data_dir, files, man, types))
     run = new_output_path(spark, "replay")
     result["cells"].write.parquet(f"{run}/cells")
     result["columns"].write.parquet(f"{run}/columns")
