@@ -52,12 +52,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document: where named phrases stand, and labels."""
     docs = load(spark, data_dir, "documents")
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    rows = docs.select("doc_id", licenses.row_key("doc_id").alias("row"), words.cast("long").alias("n_words"))
     found = F.coalesce("licenses", F.array().cast(licenses.LICENSES))
     phrases = F.filter("licenses", lambda x: x["phrase"])
     labels = lambda c: F.array_join(F.array_sort(F.array_distinct(F.transform(c, lambda x: x["label"]))), ",")
-    return (rows.join(licenses.find_licenses(docs), "row", "left").withColumn("licenses", found)
+    return (licenses.count_words(docs).join(licenses.find_licenses(docs), "row", "left").withColumn("licenses", found)
             .select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
                     F.array_min(F.transform(phrases, lambda x: x["start"])).alias("first_word"),
                     F.array_max(F.transform(phrases, lambda x: x["start"])).alias("last_word"),
