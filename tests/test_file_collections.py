@@ -11,8 +11,9 @@ import pytest
 from scrubframe.jobs import uploads as U
 from scrubframe.operators import files as F_ops, ml
 from scrubframe.operators.catalog import without_inactive_accounts
-from scrubframe.plans.files import open_versions, reclean
+from scrubframe.plans.files import auto_clean, open_versions, reclean, save_versions
 from scrubframe.session import new_output_path, output_root
+from scrubframe.sources.ingest import StoredFiles, manifest as manifest_of
 
 import brute_force as B
 
@@ -128,6 +129,19 @@ def test_saved_versions_open_and_clean_again(spark, folder, stored, monkeypatch)
     assert {tuple(r) for r in got} == {(catalog[f].parent_file_id, *w) for f, w in want.items()} and len(got) == len(want)
 
 
+def test_versions_share_one_table(spark, tmp_path):
+    rows = [(f, i, line) for f in range(1, 31) for i, line in enumerate(["a,b", f"{f},x", ",y", f"{f},x"])]
+    files = StoredFiles.from_lines(spark.createDataFrame(rows, "file_id long, line_no long, line string"))
+    uploads = spark.createDataFrame([(f, 1, "t.csv", None, None) for f in range(1, 31)],
+                                    "file_id long, account_id long, title string, parent_file_id long, stored_name string")
+    listed = manifest_of(uploads, files)
+    entries = save_versions(uploads, files, listed, auto_clean(files, listed), str(tmp_path), "2025-01-01T00:00:00")
+    assert len(list((tmp_path / "versions").rglob("*.parquet"))) < 30
+    source = {r.file_id: r.parent_file_id for r in entries.collect()}
+    one = open_versions(entries.where("parent_file_id = 7")).parsed.orderBy("ordinal").collect()
+    assert [(source[r.file_id], r.cells) for r in one] == [(7, ["a", "b"]), (7, ["7", "x"]), (7, ["7.0", "y"])]
+
+
 def test_erasing_inactive_accounts(spark, folder):
     con = duckdb.connect()
     for t in TABLES:
