@@ -198,3 +198,15 @@ def test_duplicate_uploads_match_parsed_content(parsed):
                                []).append(f)
     want = {f: min(g) for g in content.values() if len(g) > 1 for f in g}
     assert got == want
+
+
+def test_outlier_steps_of_a_small_file_share_one_pass(spark, monkeypatch):
+    from scrubframe.plans import files as P
+    rows = [(1, i, [str(i % 7), str(i * i if i % 9 else 9000 + i), None if i == 4 else str(50 - i)]) for i in range(40)] + [(2, i, [str(10 ** (i % 5)), None, "x"]) for i in range(12)]
+    records = spark.createDataFrame(rows, "file_id long, record_no long, vals array<string>")
+    steps = spark.createDataFrame([(1, 1, 0), (1, 2, 1), (1, 3, 2), (2, 1, 0)], "file_id long, j int, column_no int")
+    removed = lambda **most: sorted(tuple(r) for r in P._outliers(records, steps, 0.3, **most).collect())
+    by_rounds = removed(most=0)
+    assert {(f, j) for f, _, j in by_rounds} >= {(1, 2), (1, 3), (2, 1)} and removed(most=20) == by_rounds
+    monkeypatch.setattr(P, "exact_quantiles", None)  # what each round of large files needs
+    assert removed() == by_rounds
