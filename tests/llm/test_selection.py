@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +90,22 @@ def test_phrases_of_documents(spark, odd_docs, no_docs, sf_small):
     assert phrases.mine_phrases(no_docs).count() == 0
 
 
+def test_shards_list_only_phrases_that_are_frequent():
+    # All pairs of these made-up words are frequent, but hardly any longer phrase is.
+    vocabulary = [f"w{i}" for i in range(12)]
+    ids = np.append(0, np.random.default_rng(5).integers(1, 13, 20_000)).astype(np.int32)
+    words = pa.array([{"lang": "en", "word": w} for w in vocabulary])
+    shard = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([phrases._packed(ids)]), phrases._one_list(words)], ["shard", "ids", "words"])
+    offered = pa.Table.from_batches(phrases._offer_phrases(5)(iter([shard])))
+    parts = [row for part in set(offered["part"].to_pylist())
+             for row in phrases._keep_frequent(100)(offered.filter(pc.equal(offered["part"], part))).select(["part", "keys"]).to_pylist()]
+    listed = pa.RecordBatch.from_arrays([shard["ids"], shard["words"], phrases._one_list(pa.array(parts))], ["ids", "words", "parts"])
+    found = pa.Table.from_batches(phrases._count_frequent(5)(iter([listed]))).to_pylist()
+    text = [vocabulary[i - 1] for i in ids[1:]]
+    counts = Counter(" ".join(text[i:i + k]) for k in range(1, 6) for i in range(len(text) - k + 1))
+    assert {row["phrase"]: row["n"] for row in found} == {phrase: n for phrase, n in counts.items() if n >= 100}
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     counts = spark.createDataFrame([("en", "a", 3 * 10**12), ("en", "b", 2 * 10**12 + 7), ("en", "a b", 10**12 + 1)], "lang string, phrase string, f long")
     monkeypatch.setattr(phrases, "frequent_phrases", lambda *_: (counts, spark.createDataFrame([("en", 10**14 + 3)], "lang string, n long")))
