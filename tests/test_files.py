@@ -66,6 +66,12 @@ def test_types_match(parsed):
     assert {k: v for k, v in got.items()} == {k: v for k, v in want.items() if k in got}
 
 
+def test_types_without_moving_records(parsed):
+    files = parsed[0]
+    types = ingest.column_types(files)
+    assert _sort(map(tuple, types.collect())) == _sort(map(tuple, ingest.infer_types(files.cells).collect()))
+
+
 def test_malformed_match(parsed):
     files, rows, _, _ = parsed
     got = {tuple(r) for r in catalog.malformed_records(files).collect()}
@@ -88,6 +94,13 @@ def test_file_plans_match(parsed):
     assert got == _sort(B.file_plans(rows, accepted))
 
 
+def test_plans_of_large_files_match(parsed):
+    files, rows, uploads, _ = parsed
+    man = ingest.manifest(uploads, files)
+    got = _sort(tuple(r) for r in F_ops.suggest_plans(files, man, most=20).collect())
+    assert got == _sort(B.file_plans(rows, {r.file_id for r in man.collect()}))
+
+
 def _lines_df(spark, files):
     rows = [(f, i, line) for f, text in files.items() for i, line in enumerate(text)]
     return spark.createDataFrame(rows, "file_id long, line_no long, line string")
